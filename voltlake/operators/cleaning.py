@@ -90,10 +90,20 @@ def _dedupe_by_instant(df: DataFrame) -> DataFrame:
                             keep="first")
 
 
-def clean_oem_telemetry(raw: DataFrame, quantiles: str = "exact") -> CleanResult:
+def _codes(df: DataFrame, columns: dict[str, str], wanted: bool):
+    """Category codes when asked for; otherwise the table unchanged.
+
+    Jobs that never read the codes skip the dictionary and its joins."""
+    if wanted:
+        return category_codes(df, columns)
+    return df, None
+
+
+def clean_oem_telemetry(raw: DataFrame, quantiles: str = "exact",
+                        codes: bool = True) -> CleanResult:
     """OEM telemetry: typed, one row per (chassis, instant), capped, guarded."""
     typed = _dedupe_by_instant(_type_export(raw, OEM_COLUMN_MAP))
-    coded, dictionary = category_codes(calendar_columns(typed), TELEMETRY_CODES)
+    coded, dictionary = _codes(calendar_columns(typed), TELEMETRY_CODES, codes)
     bounds = quartile_bounds(coded, OEM_MEASURES, method=quantiles)
     capped = apply_bounds(coded, bounds, OEM_MEASURES)
     table = (capped.withColumn("soc", clip("soc", 0.0, 100.0))
@@ -101,37 +111,38 @@ def clean_oem_telemetry(raw: DataFrame, quantiles: str = "exact") -> CleanResult
                      & keep_in_range("battery_voltage", 0.0, 200.0)))
     order = (["record_id"] + list(OEM_COLUMN_MAP.values())
              + ["hour", "day_of_week", "month", "is_weekend", "is_peak"]
-             + list(TELEMETRY_CODES.values()))
+             + (list(TELEMETRY_CODES.values()) if codes else []))
     return CleanResult(table.select(*order), dictionary, bounds, OEM_MEASURES,
                        coded)
 
 
-def clean_device_telemetry(raw: DataFrame, quantiles: str = "exact") -> CleanResult:
+def clean_device_telemetry(raw: DataFrame, quantiles: str = "exact",
+                           codes: bool = True) -> CleanResult:
     """Device telemetry: as OEM, on the allowed keys; SOH clipped, not dropped."""
     typed = _dedupe_by_instant(_type_export(raw, DEVICE_COLUMN_MAP))
-    coded, dictionary = category_codes(calendar_columns(typed), TELEMETRY_CODES)
+    coded, dictionary = _codes(calendar_columns(typed), TELEMETRY_CODES, codes)
     bounds = quartile_bounds(coded, DEVICE_MEASURES, method=quantiles)
     capped = apply_bounds(coded, bounds, DEVICE_MEASURES)
     table = capped.withColumns({"soc": clip("soc", 0.0, 100.0),
                                 "soh": clip("soh", 0.0, 120.0)})
     order = (["record_id"] + list(DEVICE_COLUMN_MAP.values())
              + ["hour", "day_of_week", "month", "is_weekend", "is_peak"]
-             + list(TELEMETRY_CODES.values()))
+             + (list(TELEMETRY_CODES.values()) if codes else []))
     return CleanResult(table.select(*order), dictionary, bounds,
                        DEVICE_MEASURES, coded)
 
 
-def clean_charge_log(raw: DataFrame, quantiles: str = "exact") -> CleanResult:
+def clean_charge_log(raw: DataFrame, quantiles: str = "exact",
+                     codes: bool = True) -> CleanResult:
     """Charge log: typed, one row per (chassis, instant), capped; rows with a
     missing or negative cycle count dropped."""
     typed = _dedupe_by_instant(_type_export(raw, CHARGE_COLUMN_MAP))
-    coded, dictionary = category_codes(typed, {"oem": "oem_code",
-                                               "model": "model_code"})
+    coded, dictionary = _codes(typed, {"oem": "oem_code", "model": "model_code"}, codes)
     bounds = quartile_bounds(coded, CHARGE_MEASURES, method=quantiles)
     capped = apply_bounds(coded, bounds, CHARGE_MEASURES)
     table = capped.filter(F.col("charge_cycle_count") >= 0)
     order = (["record_id"] + list(CHARGE_COLUMN_MAP.values())
-             + ["oem_code", "model_code"])
+             + (["oem_code", "model_code"] if codes else []))
     return CleanResult(table.select(*order), dictionary, bounds,
                        CHARGE_MEASURES, coded)
 
@@ -142,7 +153,8 @@ def _report_text(raw: DataFrame) -> DataFrame:
                         for c in raw.columns]).dropDuplicates()
 
 
-def clean_trip_reports(raw: DataFrame, quantiles: str = "exact") -> CleanResult:
+def clean_trip_reports(raw: DataFrame, quantiles: str = "exact",
+                       codes: bool = True) -> CleanResult:
     """Trip reports: typed trips with duration, GPS, make/model and drain."""
     text = _report_text(raw)
     start_lat, start_lon = parse_gps("start_gps")
@@ -163,22 +175,24 @@ def clean_trip_reports(raw: DataFrame, quantiles: str = "exact") -> CleanResult:
     guarded = (capped.withColumns({"soc_at_start": clip("soc_at_start", 0.0, 100.0),
                                    "soc_at_end": clip("soc_at_end", 0.0, 100.0)})
                .filter(F.col("run_kms").isNull() | (F.col("run_kms") >= 0)))
-    coded, dictionary = category_codes(
+    coded, dictionary = _codes(
         calendar_columns(guarded),
-        {"city": "city_code", "make": "make_code", "model": "model_code"})
+        {"city": "city_code", "make": "make_code", "model": "model_code"}, codes)
     order = ["vehicle_no", "new_vehicle_no", "make", "model", "city",
              "timestamp", "end_time", "duration_hrs", "start_odometer",
              "end_odometer", "run_kms", "soc_at_start", "soc_at_end",
              "soc_drain", "soc_drain_calc", "stoppage_count",
              "energy_utilized", "avg_speed", "max_speed", "start_lat",
              "start_lon", "end_lat", "end_lon", "hour", "day_of_week",
-             "month", "is_weekend", "is_peak", "city_code", "make_code",
-             "model_code", "source_file"]
+             "month", "is_weekend", "is_peak"]
+    order += ["city_code", "make_code", "model_code"] if codes else []
+    order += ["source_file"]
     return CleanResult(coded.select(*order), dictionary, bounds, TRIP_MEASURES,
                        typed)
 
 
-def clean_alert_reports(raw: DataFrame, quantiles: str = "exact") -> CleanResult:
+def clean_alert_reports(raw: DataFrame, quantiles: str = "exact",
+                        codes: bool = True) -> CleanResult:
     """Alert reports: typed alert events with GPS, make/model and codes."""
     text = _report_text(raw)
     lat, lon = parse_gps("gps")
@@ -189,17 +203,18 @@ def clean_alert_reports(raw: DataFrame, quantiles: str = "exact") -> CleanResult
         parse_report_time("date_time").alias("timestamp"), "alert_type",
         *[to_number(c).alias(c) for c in ALERT_MEASURES],
         lat.alias("latitude"), lon.alias("longitude"), "source_file")
-    coded, dictionary = category_codes(
+    coded, dictionary = _codes(
         calendar_columns(typed),
         {"alert_type": "alert_type_code", "make": "make_code",
-         "model": "model_code"})
+         "model": "model_code"}, codes)
     bounds = quartile_bounds(coded, ALERT_MEASURES, method=quantiles)
     capped = apply_bounds(coded, bounds, ALERT_MEASURES)
     table = (capped.withColumn("soc", clip("soc", 0.0, 100.0))
              .filter(keep_in_range("battery_voltage", 20.0, 150.0)))
     order = ["vehicle_no", "new_vehicle_no", "make", "model", "timestamp",
              "alert_type", *ALERT_MEASURES, "latitude", "longitude", "hour",
-             "day_of_week", "month", "is_weekend", "is_peak",
-             "alert_type_code", "make_code", "model_code", "source_file"]
+             "day_of_week", "month", "is_weekend", "is_peak"]
+    order += ["alert_type_code", "make_code", "model_code"] if codes else []
+    order += ["source_file"]
     return CleanResult(table.select(*order), dictionary, bounds,
                        ALERT_MEASURES, coded)

@@ -12,40 +12,44 @@ def raw(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     return read_feed(spark, base_dir, feed)
 
 
-def clean_oem(spark: SparkSession, base_dir: str) -> cleaning.CleanResult:
-    return cleaning.clean_oem_telemetry(raw(spark, base_dir, "oem_telemetry"))
+def clean_oem(spark: SparkSession, base_dir: str, codes: bool = True) -> cleaning.CleanResult:
+    return cleaning.clean_oem_telemetry(codes=codes, raw=raw(spark, base_dir, "oem_telemetry"))
 
 
-def clean_device(spark: SparkSession, base_dir: str) -> cleaning.CleanResult:
-    return cleaning.clean_device_telemetry(raw(spark, base_dir, "device_telemetry"))
+def clean_device(spark: SparkSession, base_dir: str, codes: bool = True) -> cleaning.CleanResult:
+    return cleaning.clean_device_telemetry(codes=codes, raw=raw(spark, base_dir, "device_telemetry"))
 
 
-def clean_charge(spark: SparkSession, base_dir: str) -> cleaning.CleanResult:
-    return cleaning.clean_charge_log(raw(spark, base_dir, "charge_log"))
+def clean_charge(spark: SparkSession, base_dir: str, codes: bool = True) -> cleaning.CleanResult:
+    return cleaning.clean_charge_log(codes=codes, raw=raw(spark, base_dir, "charge_log"))
 
 
-def clean_trips(spark: SparkSession, base_dir: str) -> cleaning.CleanResult:
-    return cleaning.clean_trip_reports(raw(spark, base_dir, "trip_reports"))
+def clean_trips(spark: SparkSession, base_dir: str, codes: bool = True) -> cleaning.CleanResult:
+    return cleaning.clean_trip_reports(codes=codes, raw=raw(spark, base_dir, "trip_reports"))
 
 
-def clean_alerts(spark: SparkSession, base_dir: str) -> cleaning.CleanResult:
-    return cleaning.clean_alert_reports(raw(spark, base_dir, "alert_reports"))
+def clean_alerts(spark: SparkSession, base_dir: str, codes: bool = True) -> cleaning.CleanResult:
+    return cleaning.clean_alert_reports(codes=codes, raw=raw(spark, base_dir, "alert_reports"))
 
 
-def oem_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_oem(spark, base_dir).table
+def oem_table(spark: SparkSession, base_dir: str, codes: bool = False) -> DataFrame:
+    """Clean table; category codes only when ``codes`` is set."""
+    return clean_oem(spark, base_dir, codes).table
 
 
-def charge_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_charge(spark, base_dir).table
+def charge_table(spark: SparkSession, base_dir: str, codes: bool = False) -> DataFrame:
+    """Clean table; category codes only when ``codes`` is set."""
+    return clean_charge(spark, base_dir, codes).table
 
 
-def trips_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_trips(spark, base_dir).table
+def trips_table(spark: SparkSession, base_dir: str, codes: bool = False) -> DataFrame:
+    """Clean table; category codes only when ``codes`` is set."""
+    return clean_trips(spark, base_dir, codes).table
 
 
-def alerts_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_alerts(spark, base_dir).table
+def alerts_table(spark: SparkSession, base_dir: str, codes: bool = False) -> DataFrame:
+    """Clean table; category codes only when ``codes`` is set."""
+    return clean_alerts(spark, base_dir, codes).table
 
 
 def registry(spark: SparkSession, base_dir: str) -> DataFrame:

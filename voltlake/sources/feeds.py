@@ -20,19 +20,27 @@ def feed_path(base_dir: str, feed: str) -> str:
     return os.path.join(base_dir, f"{feed}.parquet")
 
 
+_VERIFIED: set[tuple[int, str]] = set()
+
+
 def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     """Read one landed feed with its declared schema.
 
-    Columns missing from the files raise a clear error rather than turning
-    into silent nulls.
+    The first read of a path in a session checks the files' own schema and
+    raises a clear error for a missing column instead of producing silent
+    nulls; later reads go straight to the declared schema, so no footer is
+    read twice.
     """
     schema = FEED_SCHEMAS[feed]
-    df = spark.read.parquet(feed_path(base_dir, feed))
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"feed {feed!r} lacks required columns {missing}")
-    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                       for f in schema.fields])
+    path = feed_path(base_dir, feed)
+    key = (id(spark), path)
+    if key not in _VERIFIED:
+        present = set(spark.read.parquet(path).columns)
+        missing = [f.name for f in schema.fields if f.name not in present]
+        if missing:
+            raise ValueError(f"feed {feed!r} lacks required columns {missing}")
+        _VERIFIED.add(key)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_json_feed(spark: SparkSession, path: str, feed: str,
