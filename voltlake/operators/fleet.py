@@ -296,14 +296,15 @@ def merge_registry(registry: DataFrame, latest: DataFrame) -> DataFrame:
     nothing, since their time is then no longer newer.
     """
     reg = registry.withColumn("__key", normalize_id("id"))
-    joined = reg.join(latest, reg["__key"] == latest["id"], "full_outer")
+    incoming = latest.withColumnRenamed("id", "__new_id")
+    joined = reg.join(incoming, F.col("__key") == F.col("__new_id"), "full_outer")
     newer = F.col("__ts").isNotNull() & (F.col("updated_at").isNull()
                                          | (F.col("__ts") > F.col("updated_at")))
     cols = []
     for f in registry.schema.fields:
         name = f.name
         if name == "id":
-            cols.append(F.coalesce(reg["id"], latest["id"]).alias("id"))
+            cols.append(F.coalesce(F.col("id"), F.col("__new_id")).alias("id"))
         elif name in REGISTRY_PACKET_FIELDS:
             cols.append(F.when(newer, F.coalesce(F.col(f"__p_{name}"), F.col(name)))
                         .otherwise(F.col(name)).cast(f.dataType).alias(name))
