@@ -197,7 +197,7 @@ def fade_features(curve: DataFrame) -> DataFrame:
     d2 = F.col("delta2_capacity")
     step3 = step2.withColumn("delta3_capacity",
                              F.coalesce(d2 - F.lag(d2).over(w), F.lit(0.0)))
-    rate = d1 / F.col("__prev_s")
+    rate = F.try_divide(d1, F.col("__prev_s"))
     first_s = F.first(s).over(w.rowsBetween(Window.unboundedPreceding,
                                             Window.unboundedFollowing))
     n10 = F.count(s).over(last10)

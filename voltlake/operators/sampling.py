@@ -106,7 +106,8 @@ def split_groups(df: DataFrame, key: str, fractions: Sequence[float], names: Seq
 def rank_mod_split(df: DataFrame, key: str, test_mod: int = 4, val_mod: int | None = None,
                    modulus: int = 5) -> DataFrame:
     """Vehicle split by 0-based code-point rank of the key: rank mod 5 = 4 is
-    test (and = 3 validation when asked), the rest train."""
+    test (and = 3 validation when asked), the rest (rows without a key
+    included) train."""
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
     ranked = with_row_index(keys, [F.col(key)]).withColumnRenamed("position", "__rank")
     m = F.col("__rank") % modulus
@@ -114,4 +115,5 @@ def rank_mod_split(df: DataFrame, key: str, test_mod: int = 4, val_mod: int | No
     if val_mod is not None:
         split = split.when(m == val_mod, "validation")
     split = split.otherwise("train")
-    return df.join(ranked.select(key, split.alias("split")), key, "inner")
+    labelled = df.join(ranked.select(key, split.alias("split")), key, "left")
+    return labelled.withColumn("split", F.coalesce(F.col("split"), F.lit("train")))

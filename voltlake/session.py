@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
 }
 
 
@@ -54,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def stage_path(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root for one job stage."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a
+    DataFrame that reads it back, so iterative jobs (model fits, search
+    rounds) neither recompute nor re-analyse the plan that produced it.
+    A checkpoint survives the loss of the executors that wrote it."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
