@@ -61,3 +61,15 @@ def unscale(df: DataFrame, stats: DataFrame, cols: Sequence[str]) -> DataFrame:
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=out,
                            handleInvalid="keep").transform(df)
+
+
+def prepare(df: DataFrame, stats: DataFrame, cols: Sequence[str],
+            out: str = "features") -> DataFrame:
+    """Add the imputed, standardised feature vector ``out`` while keeping
+    every original column (keys that are also features stay unscaled)."""
+    copies = df.select("*", *[F.col(c).alias(f"__x_{i}") for i, c in enumerate(cols)])
+    names = [f"__x_{i}" for i in range(len(cols))]
+    renamed = stats.select(*[F.col(f"{c}__{s}").alias(f"__x_{i}__{s}")
+                             for i, c in enumerate(cols) for s in ("median", "mean", "std")])
+    scaled = apply_scaler(copies, renamed, names)
+    return assemble(scaled, names, out).drop(*names)

@@ -81,7 +81,7 @@ class FittedTask:
         self.target = target
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        return prep.assemble(prep.apply_scaler(df, self.stats, self.features), self.features)
+        return prep.prepare(df, self.stats, self.features)
 
     def save(self, path: str) -> None:
         """Save every fitted model and the scaler statistics under ``path``."""
@@ -97,7 +97,7 @@ def fit_task(train: DataFrame, features: Sequence[str], target: str,
     stats = prep.fit_scaler(train, features)
     stats = cut_lineage(stats)
     ready = cut_lineage(fit_partitions(
-        prep.assemble(prep.apply_scaler(train, stats, features), features)
+        prep.prepare(train, stats, features)
         .withColumn("label", F.col(target).cast("double"))))
     n, std = label_stats(ready)
     fitted = {}
