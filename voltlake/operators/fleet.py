@@ -283,6 +283,7 @@ def latest_packet_state(valid: DataFrame) -> DataFrame:
         keyed.select("id", "timestamp", "packet_id", *set(REGISTRY_PACKET_FIELDS.values())),
         ["id"], ["timestamp", "packet_id"], keep="last")
     return latest.select("id", F.col("timestamp").alias("__ts"),
+                         F.col("packet_id").alias("__pid"),
                          *[F.col(src).alias(f"__p_{dst}")
                            for dst, src in REGISTRY_PACKET_FIELDS.items()])
 
