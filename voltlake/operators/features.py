@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions import clip
+from voltlake.operators import chunked
 from voltlake.operators.fleet import latest_non_null, reversed_hex
 
 EPS = 1e-6
@@ -76,12 +77,22 @@ def build_master(telemetry: DataFrame, charge: DataFrame, trips: DataFrame,
     return master.select(*MASTER_COLUMNS, *rest, "__trip_rows")
 
 
+def positioned(df: DataFrame, key: str, nulls_last: bool = True) -> DataFrame:
+    """Rows with their position in the key's time-ordered series."""
+    order = time_order() if nulls_last else [F.col("timestamp").asc_nulls_first(),
+                                             F.col("record_id").asc()]
+    return chunked.with_positions(df, key, order, chunked.time_bucket("timestamp", nulls_last))
+
+
 def odometer_lag(df: DataFrame) -> DataFrame:
     """Previous odometer of the same registration in time order and the
     difference to it; null on a vehicle's first row."""
-    w = Window.partitionBy("vehicle_no").orderBy(*time_order())
-    lag = F.when(F.col("vehicle_no").isNotNull(), F.lag("odometer").over(w))
-    return df.withColumns({"odometer_lag1": lag}).withColumn(
+    halo = chunked.with_halo(positioned(df, "vehicle_no"), before=1, after=0,
+                             chunk_rows=chunked.chunk_rows_of(df))
+    lag = F.when(F.col("vehicle_no").isNotNull(),
+                 F.lag("odometer").over(chunked.chunk_window("vehicle_no")))
+    out = chunked.drop_halo(halo.withColumn("odometer_lag1", lag))
+    return out.drop("position", "series_rows").withColumn(
         "odometer_diff", F.col("odometer") - F.col("odometer_lag1"))
 
 
@@ -201,14 +212,16 @@ def soh_history(telemetry: DataFrame) -> DataFrame:
     """Initial SOH, change from it, charge acceptance and rolling statistics
     and slopes of voltage, current and temperature per vehicle."""
     rows = telemetry.filter(F.col("soh").isNotNull() & F.col("chassis_no").isNotNull())
-    w = Window.partitionBy("chassis_no").orderBy(*time_order())
-    pos = F.row_number().over(w) - 1
-    staged = rows.withColumn("cycles_since_start", pos.cast("int"))
-    first_soh = F.first("soh").over(w.rowsBetween(Window.unboundedPreceding,
-                                                  Window.unboundedFollowing))
+    widest = max(HISTORY_WINDOWS) - 1
+    ends = chunked.with_series_ends(positioned(rows, "chassis_no"), "chassis_no", ["soh"])
+    staged = chunked.with_halo(ends, before=widest, after=0,
+                               chunk_rows=chunked.chunk_rows_of(rows)) \
+        .withColumn("cycles_since_start", F.col("position").cast("int"))
+    w = chunked.chunk_window("chassis_no")
+    first_soh = F.col("soh__first")
     v = F.col("battery_voltage")
     prev_v = F.lag("battery_voltage").over(w)
-    accept = F.when(prev_v.isNull() & (F.col("cycles_since_start") == 0), F.lit(0.0)) \
+    accept = F.when(F.col("position") == 0, F.lit(0.0)) \
         .otherwise((v - prev_v) / F.greatest(F.abs(F.col("battery_current")), F.lit(1.0)))
     x = F.col("cycles_since_start").cast("double")
     cols = {"initial_soh": first_soh, "charge_acceptance_rate": accept}
@@ -222,7 +235,8 @@ def soh_history(telemetry: DataFrame) -> DataFrame:
             cols[f"{short}_slope_{k}"] = F.when(
                 F.count(F.lit(1)).over(frame) < k, F.lit(0.0)).otherwise(
                 F.coalesce(F.regr_slope(c, x).over(frame), F.lit(0.0)))
-    out = staged.withColumns(cols).withColumn("delta_soh", F.col("soh") - F.col("initial_soh"))
+    out = chunked.drop_halo(staged.withColumns(cols)) \
+        .withColumn("delta_soh", F.col("soh") - F.col("initial_soh"))
     ordered = ["chassis_no", "timestamp", "soh", "initial_soh", "delta_soh",
                "cycles_since_start", "charge_acceptance_rate"]
     for short in HISTORY_SIGNALS:

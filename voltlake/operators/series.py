@@ -53,7 +53,7 @@ def savgol(value: str, position: Column, rows: Column, w: WindowSpec,
         F.sequence(F.lit(0), F.lit(window - 1)), F.lit(0.0),
         lambda acc, j: acc
         + F.element_at(flat, (q * window + j + 1).cast("int"))
-        * F.element_at(around, (j - q + span - missing_left + 1).cast("int")))
+        * F.try_element_at(around, (j - q + span - missing_left + 1).cast("int")))
 
 
 def ewm_recursive(values: Column, alpha: float) -> Column:

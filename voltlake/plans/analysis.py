@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltlake.operators import behaviour, evaluation, features, knee, profiling, sampling
+from voltlake.operators import (behaviour, chunked, evaluation, features, knee, profiling,
+                                sampling)
 from voltlake.operators.cleaning import OEM_COLUMN_MAP, OEM_MEASURES, _type_export
 from voltlake.operators.features import time_order
 from voltlake.operators.tables import keep_one_per_key
@@ -24,14 +25,13 @@ def soh_stand_in_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     reading ('previous') and the vehicle's first reading ('first')."""
     tel = inputs.oem_table(spark, base_dir).filter(
         F.col("soh").isNotNull() & F.col("chassis_no").isNotNull())
-    w = Window.partitionBy("chassis_no").orderBy(*time_order())
-    staged = tel.select("chassis_no", "timestamp", F.col("soh").alias("y"),
-                        F.lag("soh").over(w).alias("previous"),
-                        F.first("soh").over(w.rowsBetween(Window.unboundedPreceding,
-                                                          Window.unboundedFollowing))
-                        .alias("first"),
-                        F.row_number().over(w).alias("__rn"))
-    kept = staged.filter(F.col("__rn") > 1)
+    ends = chunked.with_series_ends(features.positioned(tel, "chassis_no"), "chassis_no", ["soh"])
+    halo = chunked.with_halo(ends, before=1, after=0, chunk_rows=chunked.chunk_rows_of(tel))
+    staged = chunked.drop_halo(halo.withColumn(
+        "previous", F.lag("soh").over(chunked.chunk_window("chassis_no"))))
+    kept = staged.filter(F.col("position") > 0).select(
+        "chassis_no", "timestamp", F.col("soh").alias("y"), "previous",
+        F.col("soh__first").alias("first"))
     return kept.select("chassis_no", "timestamp", "y", F.explode(F.array(
         F.struct(F.lit("previous").alias("model"), F.col("previous").alias("y_hat")),
         F.struct(F.lit("first").alias("model"), F.col("first").alias("y_hat")))).alias("p")) \
@@ -185,16 +185,12 @@ def split_overlap(splits: DataFrame, key: str = "chassis_no") -> DataFrame:
 def split_chronological(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each vehicle's time-ordered rows cut at 70% and 85%."""
     tel = inputs.oem_table(spark, base_dir).filter(F.col("chassis_no").isNotNull())
-    w = Window.partitionBy("chassis_no").orderBy(F.col("timestamp").asc_nulls_first(),
-                                                 "record_id")
-    n = F.count(F.lit(1)).over(Window.partitionBy("chassis_no"))
-    staged = tel.select("chassis_no", "timestamp",
-                        (F.row_number().over(w) - 1).cast("bigint").alias("position"),
-                        n.alias("__n"))
-    p = F.col("position")
-    split = (F.when(p < F.floor(F.col("__n") * 0.70), "train")
-             .when(p < F.floor(F.col("__n") * 0.85), "validation").otherwise("test"))
-    return staged.select("chassis_no", "timestamp", "position", split.alias("split"))
+    staged = features.positioned(tel, "chassis_no", nulls_last=False)
+    p, n = F.col("position"), F.col("series_rows")
+    split = (F.when(p < F.floor(n * 0.70), "train")
+             .when(p < F.floor(n * 0.85), "validation").otherwise("test"))
+    return staged.select("chassis_no", "timestamp", p.cast("bigint").alias("position"),
+                         split.alias("split"))
 
 
 def assign_folds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,18 +215,20 @@ SEQUENCE_SIGNALS = ["battery_voltage", "battery_current", "battery_temp", "soc"]
 
 def make_sequences(spark: SparkSession, base_dir: str, length: int = 10) -> DataFrame:
     """Sliding windows of readings per vehicle with the next row's SOH."""
-    tel = inputs.oem_table(spark, base_dir)
-    complete = tel.filter(F.col("chassis_no").isNotNull() & F.col("soh").isNotNull()
-                          & F.lit(True))
+    complete = inputs.oem_table(spark, base_dir).filter(
+        F.col("chassis_no").isNotNull() & F.col("soh").isNotNull())
     for c in SEQUENCE_SIGNALS:
         complete = complete.filter(F.col(c).isNotNull())
-    w = Window.partitionBy("chassis_no").orderBy(*time_order())
+    halo = chunked.with_halo(features.positioned(complete, "chassis_no"), before=0,
+                             after=length, chunk_rows=chunked.chunk_rows_of(complete))
+    w = chunked.chunk_window("chassis_no")
     step = F.array(*[F.col(c) for c in SEQUENCE_SIGNALS])
-    staged = complete.select(
-        "chassis_no", (F.row_number().over(w) - 1).cast("int").alias("start"),
+    staged = chunked.drop_halo(halo.select(
+        "chassis_no", "position", "chunk", "is_halo",
         F.collect_list(step).over(w.rowsBetween(0, length - 1)).alias("window"),
-        F.lead("soh", length).over(w).alias("target"))
-    return staged.filter(F.col("target").isNotNull())
+        F.lead("soh", length).over(w).alias("target")))
+    return staged.filter(F.col("target").isNotNull()).select(
+        "chassis_no", F.col("position").cast("int").alias("start"), "window", "target")
 
 
 def latest_sequence(spark: SparkSession, base_dir: str, length: int = 10) -> DataFrame:
@@ -259,17 +257,14 @@ def decompose_trend(spark: SparkSession, base_dir: str, kernel: int = 25) -> Dat
     tel = inputs.oem_table(spark, base_dir).filter(
         F.col("soh").isNotNull() & F.col("chassis_no").isNotNull())
     half = kernel // 2
-    w = Window.partitionBy("chassis_no").orderBy(*time_order())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pos = F.row_number().over(w) - 1
-    n = F.count(F.lit(1)).over(Window.partitionBy("chassis_no"))
-    staged = tel.select("chassis_no", "timestamp", "soh", pos.alias("__p"), n.alias("__n"),
-                        F.sum("soh").over(w.rowsBetween(-half, half)).alias("__s"),
-                        F.first("soh").over(whole).alias("__first"),
-                        F.last("soh").over(whole).alias("__last"))
-    left = F.greatest(F.lit(0), F.lit(half) - F.col("__p"))
-    right = F.greatest(F.lit(0), F.lit(half) - (F.col("__n") - 1 - F.col("__p")))
-    trend = (F.col("__s") + left * F.col("__first") + right * F.col("__last")) / kernel
+    ends = chunked.with_series_ends(features.positioned(tel, "chassis_no"), "chassis_no", ["soh"])
+    halo = chunked.with_halo(ends, before=half, after=half, chunk_rows=chunked.chunk_rows_of(tel))
+    w = chunked.chunk_window("chassis_no")
+    staged = chunked.drop_halo(halo.withColumn("__s", F.sum("soh").over(w.rowsBetween(-half, half))))
+    p, n = F.col("position"), F.col("series_rows")
+    left = F.greatest(F.lit(0), F.lit(half) - p)
+    right = F.greatest(F.lit(0), F.lit(half) - (n - 1 - p))
+    trend = (F.col("__s") + left * F.col("soh__first") + right * F.col("soh__last")) / kernel
     return staged.select("chassis_no", "timestamp", "soh", trend.alias("trend"),
                          (F.col("soh") - trend).alias("remainder"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltlake.operators import features, knee, rollups
 from voltlake.plans import inputs
@@ -17,8 +18,19 @@ def master(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_master_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean telemetry joined with per-vehicle charge, trip and alert summaries."""
-    return master(spark, base_dir).drop("record_id", "__trip_rows")
+    """Clean telemetry joined with per-vehicle charge, trip and alert summaries
+    (the summary columns; the written table keeps every telemetry column)."""
+    return master(spark, base_dir).select(*features.MASTER_COLUMNS)
+
+
+def build_master_table_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the full master table (all clean telemetry columns plus the
+    summaries), partitioned by date, and return it as read back."""
+    full = master(spark, base_dir).drop("__trip_rows")
+    path = f"{out_dir}/master"
+    full.withColumn("date", F.to_date("timestamp")).write.mode("overwrite") \
+        .partitionBy("date").parquet(path)
+    return spark.read.parquet(path)
 
 
 def soc_table(spark: SparkSession, base_dir: str) -> DataFrame:

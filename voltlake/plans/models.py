@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from voltlake.modeling import isolation, prep, regressors
-from voltlake.operators import evaluation, scoring
-from voltlake.operators.features import time_order
+from voltlake.operators import chunked, evaluation, features, scoring
 from voltlake.plans import analysis
 from voltlake.plans import features as feature_plans
 from voltlake.plans import inputs
@@ -158,25 +157,25 @@ def sequence_windows(spark: SparkSession, base_dir: str, length: int = 10) -> Da
                                                    & F.col("soh").isNotNull())
     for c in SIGNALS:
         tel = tel.filter(F.col(c).isNotNull())
-    w = Window.partitionBy("chassis_no").orderBy(*time_order())
-    n = F.count(F.lit(1)).over(Window.partitionBy("chassis_no"))
-    pos = F.row_number().over(w) - 1
-    staged = tel.select("chassis_no", "timestamp", "record_id", "soh",
-                        _scaled_step().alias("__step"), pos.alias("__p"), n.alias("__n"))
-    part = (F.when(F.col("__p") < F.floor(F.col("__n") * 0.70), "train")
-            .when(F.col("__p") < F.floor(F.col("__n") * 0.85), "validation").otherwise("test"))
-    staged = staged.withColumn("__part", part)
-    win = staged.select(
-        "chassis_no", F.col("__p").alias("start"),
+    positioned = features.positioned(tel, "chassis_no")
+    halo = chunked.with_halo(positioned, before=0, after=length,
+                             chunk_rows=chunked.chunk_rows_of(tel))
+    w = chunked.chunk_window("chassis_no")
+    p, n = F.col("position"), F.col("series_rows")
+    part = (F.when(p < F.floor(n * 0.70), "train")
+            .when(p < F.floor(n * 0.85), "validation").otherwise("test"))
+    staged = halo.withColumns({"__step": _scaled_step(), "__part": part})
+    win = chunked.drop_halo(staged.select(
+        "chassis_no", "position", "chunk", "is_halo",
         F.flatten(F.collect_list("__step").over(w.rowsBetween(0, length - 1))).alias("__flat"),
         F.lead("soh", length).over(w).alias("soh_next"),
         F.lead("timestamp", length).over(w).alias("target_timestamp"),
         F.col("__part").alias("__first_part"),
-        F.lead("__part", length).over(w).alias("__target_part"))
+        F.lead("__part", length).over(w).alias("__target_part")))
     return (win.filter(F.col("soh_next").isNotNull()
                        & (F.col("__first_part") == F.col("__target_part")))
-            .select("chassis_no", "start", "target_timestamp", F.col("soh_next").alias("soh"),
-                    F.col("__first_part").alias("part"),
+            .select("chassis_no", F.col("position").alias("start"), "target_timestamp",
+                    F.col("soh_next").alias("soh"), F.col("__first_part").alias("part"),
                     array_to_vector("__flat").alias("features")))
 
 
