@@ -84,11 +84,18 @@ class FittedTask:
         return prep.prepare(df, self.stats, self.features)
 
     def save(self, path: str) -> None:
-        """Save every fitted model and the scaler statistics under ``path``."""
+        """Save every fitted model and the scaler statistics under ``path``;
+        a nearest-neighbour model is saved as its scaled training rows."""
         self.stats.write.mode("overwrite").parquet(os.path.join(path, "scaler"))
         for name, model in self.models.items():
             if model is not None:
                 model.write().overwrite().save(os.path.join(path, name))
+            else:
+                order = [c for c in ("chassis_no", "vehicle_no", "timestamp", "record_id")
+                         if c in self.train.columns]
+                scaled = prep.apply_scaler(self.train.select(*self.features, "label", *order),
+                                           self.stats, self.features)
+                scaled.write.mode("overwrite").parquet(os.path.join(path, name))
 
 
 def fit_task(train: DataFrame, features: Sequence[str], target: str,

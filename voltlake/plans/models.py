@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from voltlake.modeling import isolation, prep, regressors
+from voltlake.modeling import attribution, isolation, prep, regressors
 from voltlake.operators import chunked, evaluation, features, scoring
 from voltlake.plans import analysis
 from voltlake.plans import features as feature_plans
@@ -367,8 +367,8 @@ def noise_robustness(spark: SparkSession, base_dir: str, seed: int = 42) -> Data
 
 
 def feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rankings per SOC model: exact linear contributions, and the
-    built-in importances of tree models."""
+    """Feature rankings per SOC model: exact linear contributions; for tree
+    models sampled Shapley values and the built-in importances."""
     fitted, _, test, spec = soc_champion(spark, base_dir)
     feats = fitted.features
     scaled = cut_lineage(prep.apply_scaler(test, fitted.stats, feats))
@@ -383,6 +383,10 @@ def feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
         if hasattr(model, "featureImportances"):
             fi = model.featureImportances.toArray()
             parts += [(name, "tree_importance", c, float(fi[i])) for i, c in enumerate(feats)]
+            background = prep.apply_scaler(fitted.train.select(*feats), fitted.stats, feats)
+            shap = attribution.sampled_shapley(pipeline, scaled, background, feats).collect()
+            parts += [(name, "sampled_shapley", r["feature"], float(r["importance"]))
+                      for r in shap]
     df = spark.createDataFrame(parts, "model string, method string, feature string, "
                                       "importance double")
     w = Window.partitionBy("model", "method").orderBy(F.col("importance").desc(), "feature")
