@@ -105,15 +105,18 @@ def calendar_columns(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def clip(col: Column | str, lo=None, hi=None) -> Column:
-    """Null-preserving clip; a null bound leaves that side open."""
+    """Null-preserving clip; a null bound leaves that side open.
+
+    ``greatest``/``least`` skip null arguments, so a null bound is ignored;
+    the outer ``when`` keeps a null value null instead of turning it into a
+    bound.
+    """
     c = _c(col)
     out = c
     if lo is not None:
-        lo_c = lo if isinstance(lo, Column) else F.lit(lo)
-        out = F.when(lo_c.isNotNull() & (out < lo_c), lo_c).otherwise(out)
+        out = F.greatest(out, lo if isinstance(lo, Column) else F.lit(lo))
     if hi is not None:
-        hi_c = hi if isinstance(hi, Column) else F.lit(hi)
-        out = F.when(hi_c.isNotNull() & (out > hi_c), hi_c).otherwise(out)
+        out = F.least(out, hi if isinstance(hi, Column) else F.lit(hi))
     return F.when(c.isNotNull(), out)
 
 
