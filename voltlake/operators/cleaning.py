@@ -103,8 +103,10 @@ def clean_oem_telemetry(raw: DataFrame, quantiles: str = "exact",
                         codes: bool = True) -> CleanResult:
     """OEM telemetry: typed, one row per (chassis, instant), capped, guarded."""
     typed = _dedupe_by_instant(_type_export(raw, OEM_COLUMN_MAP))
+    # Codes never change row counts or measures, so bounds come from the
+    # typed rows and the plan does not repeat the dictionary joins.
+    bounds = quartile_bounds(typed, OEM_MEASURES, method=quantiles)
     coded, dictionary = _codes(calendar_columns(typed), TELEMETRY_CODES, codes)
-    bounds = quartile_bounds(coded, OEM_MEASURES, method=quantiles)
     capped = apply_bounds(coded, bounds, OEM_MEASURES)
     table = (capped.withColumn("soc", clip("soc", 0.0, 100.0))
              .filter(keep_in_range("soh", 0.0, 120.0)
@@ -120,8 +122,8 @@ def clean_device_telemetry(raw: DataFrame, quantiles: str = "exact",
                            codes: bool = True) -> CleanResult:
     """Device telemetry: as OEM, on the allowed keys; SOH clipped, not dropped."""
     typed = _dedupe_by_instant(_type_export(raw, DEVICE_COLUMN_MAP))
+    bounds = quartile_bounds(typed, DEVICE_MEASURES, method=quantiles)
     coded, dictionary = _codes(calendar_columns(typed), TELEMETRY_CODES, codes)
-    bounds = quartile_bounds(coded, DEVICE_MEASURES, method=quantiles)
     capped = apply_bounds(coded, bounds, DEVICE_MEASURES)
     table = capped.withColumns({"soc": clip("soc", 0.0, 100.0),
                                 "soh": clip("soh", 0.0, 120.0)})
@@ -137,8 +139,8 @@ def clean_charge_log(raw: DataFrame, quantiles: str = "exact",
     """Charge log: typed, one row per (chassis, instant), capped; rows with a
     missing or negative cycle count dropped."""
     typed = _dedupe_by_instant(_type_export(raw, CHARGE_COLUMN_MAP))
+    bounds = quartile_bounds(typed, CHARGE_MEASURES, method=quantiles)
     coded, dictionary = _codes(typed, {"oem": "oem_code", "model": "model_code"}, codes)
-    bounds = quartile_bounds(coded, CHARGE_MEASURES, method=quantiles)
     capped = apply_bounds(coded, bounds, CHARGE_MEASURES)
     table = capped.filter(F.col("charge_cycle_count") >= 0)
     order = (["record_id"] + list(CHARGE_COLUMN_MAP.values())
@@ -203,11 +205,11 @@ def clean_alert_reports(raw: DataFrame, quantiles: str = "exact",
         parse_report_time("date_time").alias("timestamp"), "alert_type",
         *[to_number(c).alias(c) for c in ALERT_MEASURES],
         lat.alias("latitude"), lon.alias("longitude"), "source_file")
+    bounds = quartile_bounds(typed, ALERT_MEASURES, method=quantiles)
     coded, dictionary = _codes(
         calendar_columns(typed),
         {"alert_type": "alert_type_code", "make": "make_code",
          "model": "model_code"}, codes)
-    bounds = quartile_bounds(coded, ALERT_MEASURES, method=quantiles)
     capped = apply_bounds(coded, bounds, ALERT_MEASURES)
     table = (capped.withColumn("soc", clip("soc", 0.0, 100.0))
              .filter(keep_in_range("battery_voltage", 20.0, 150.0)))

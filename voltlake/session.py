@@ -65,5 +65,12 @@ def cut_lineage(df):
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            # No shared folder named: keep the rows in executor storage
+            # instead (recomputed from lineage if an executor is lost).
+            kept = df.persist()
+            kept.count()
+            return kept
+        sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
