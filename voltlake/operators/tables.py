@@ -20,20 +20,21 @@ from voltlake.functions import clip
 def keep_one_per_key(df: DataFrame, keys: Sequence[str],
                      order: Sequence[str], keep: str = "first") -> DataFrame:
     """One row per key: the smallest (``first``) or largest (``last``) by
-    ``order``, which must end in a unique tie-breaker.
+    ``order``, which must end in a unique tie-breaker; a null order value
+    counts as the smallest.
 
-    Written as ``min``/``max`` of a struct whose leading fields are the order
-    columns, so Spark combines partial results before the shuffle and a hot
-    key never holds all its duplicates in one task. Null keys group
+    Written as a ``row_number() == 1`` filter: Spark plans it with a
+    per-partition group limit before the shuffle (duplicates are combined
+    map-side), and because no column is packed into an aggregate buffer the
+    scan still reads only the columns later steps use. Null keys group
     together, as the null-equals-null rule asks.
     """
-    others = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
-    pick = F.min(packed) if keep == "first" else F.max(packed)
-    return (df.groupBy(*keys).agg(pick.alias("__row"))
-            .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in order],
-                    *[F.col(f"__row.{c}").alias(c) for c in others])
-            .select(*df.columns))
+    if keep == "first":
+        sort = [F.col(c).asc_nulls_first() for c in order]
+    else:
+        sort = [F.col(c).desc_nulls_last() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
 def category_codes(df: DataFrame, columns: dict[str, str],
