@@ -36,7 +36,7 @@ def _optional(c: str, lo: float | None = None, hi: float | None = None) -> Colum
     return col.isNull() | ok
 
 
-# Packet contract: field, check; failures are reported in this order.
+# Packet checks: field and condition; failures are reported in this order.
 # Bounds are inclusive.
 def packet_checks() -> list[tuple[str, Column]]:
     vid = F.col("vehicle_id")

@@ -1,4 +1,4 @@
--- Every packet with its validity and the failed fields in contract order.
+-- Every packet with its validity and the failed fields in check order.
 WITH checks AS (
   SELECT *, list_filter([
       CASE WHEN vehicle_id IS NULL OR length(trim(vehicle_id)) = 0 THEN 'vehicle_id' END,

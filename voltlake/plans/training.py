@@ -11,7 +11,8 @@ from voltlake.modeling import neighbors, prep, regressors
 from voltlake.operators import evaluation, features
 from voltlake.plans import features as feature_plans
 
-from voltlake.session import cut_lineage
+from voltlake.session import checkpoint_root, cut_lineage
+from voltlake.sources.landing import fresh_folder
 
 
 def _clip(col, lo=None, hi=None):
@@ -118,9 +119,10 @@ def knn_soc_predict(spark: SparkSession, base_dir: str) -> DataFrame:
                                          "weighted_prediction")
 
 
-def batch_retrain(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Metrics of every regressor of the four tasks on train and test rows,
-    with the champion (best test R², ties by name) marked per task."""
+def run_batch_retrain(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit all regressors of the four tasks; return train and test metrics
+    with the champion (best test R², ties by name) marked per task. With
+    ``out_dir`` the models, scalers and the metrics table are written there."""
     parts = []
     for task in ("soc", "soh", "rul", "range"):
         _, pred, _ = train_task(spark, base_dir, task, out_dir=out_dir)
@@ -141,6 +143,31 @@ def batch_retrain(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return out
 
 
+# Retrain runs of this process, by application and feed folder, so the jobs
+# that read a retrain's models or metrics share one run.
+_RETRAINED: dict[tuple[str, str], str] = {}
+
+
+def retrained_models(spark: SparkSession, base_dir: str) -> str:
+    """Folder of this session's retrain of ``base_dir``, running it once into
+    a new folder below the checkpoint root."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
+    path = _RETRAINED.get(key)
+    if path is None:
+        path = fresh_folder(checkpoint_root(spark), "retrain")
+        run_batch_retrain(spark, base_dir, out_dir=path)
+        _RETRAINED[key] = path
+    return path
+
+
+def batch_retrain(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole retrain: clean feeds, four task tables, six regressors per task,
+    metrics per task, model and split, and the recorded champion per task."""
+    if out_dir is not None:
+        return run_batch_retrain(spark, base_dir, out_dir)
+    return spark.read.parquet(os.path.join(retrained_models(spark, base_dir), "metrics_table"))
+
+
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train/test R² comparison of the retrain's models, with fit flags."""
     return evaluation.compare_models(batch_retrain(spark, base_dir))
