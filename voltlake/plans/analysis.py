@@ -278,12 +278,15 @@ def select_cohort(spark: SparkSession, base_dir: str, make: str = "arvolt",
     for c in SEQUENCE_SIGNALS:
         complete = complete.filter(F.col(c).isNotNull())
     counts = complete.groupBy("chassis_no").agg(F.count(F.lit(1)).alias("complete_rows"))
-    w = Window.orderBy(F.col("complete_rows").desc(), "chassis_no")
-    ranked = counts.withColumns({"__rank": F.row_number().over(w),
-                                 "__big": F.max("complete_rows").over(Window.partitionBy())})
-    keep = F.when(F.col("__big") > min_rows, F.col("complete_rows") > min_rows) \
-        .otherwise(F.col("__rank") <= top_k)
-    kept = ranked.filter(keep).select("chassis_no", "complete_rows")
+    big = counts.filter(F.col("complete_rows") > min_rows)
+    # The fallback is a top-k, computed per partition before one merge.
+    top = counts.orderBy(F.col("complete_rows").desc(), "chassis_no").limit(top_k)
+    has_big = big.agg((F.count(F.lit(1)) > 0).alias("__has_big"))
+    kept = (big.unionByName(top).distinct().crossJoin(F.broadcast(has_big))
+            .join(big.select("chassis_no", F.lit(True).alias("__is_big")), "chassis_no", "left")
+            .filter(F.when(F.col("__has_big"), F.coalesce("__is_big", F.lit(False)))
+                    .otherwise(F.lit(True)))
+            .select("chassis_no", "complete_rows"))
     return complete.join(kept, "chassis_no").select(
         "chassis_no", "timestamp", "soc", "battery_voltage", "battery_current",
         "battery_temp", "complete_rows")
@@ -295,13 +298,15 @@ def rank_match_fleets(spark: SparkSession, base_dir: str) -> DataFrame:
     lab = knee_plans.labeled(spark, base_dir)
     k_side = lab.groupBy("chassis_no").agg(F.avg("smoothed_capacity").alias("__m"),
                                            F.first("knee_cycle").alias("knee_cycle"))
-    k_ranked = k_side.withColumn("knee_rank", (F.row_number().over(
-        Window.orderBy(F.col("__m").desc_nulls_last(), "chassis_no")) - 1).cast("int"))
+    k_ranked = sampling.with_row_index(
+        k_side, [F.col("__m").desc_nulls_last(), F.col("chassis_no")]) \
+        .withColumn("knee_rank", F.col("position").cast("int")).drop("position")
     fp = feature_plans_fingerprint(spark, base_dir).select("vehicle_no")
     soh = inputs.oem_table(spark, base_dir).groupBy("vehicle_no").agg(F.avg("soh").alias("__s"))
     b_side = fp.join(soh, "vehicle_no", "left")
-    b_ranked = b_side.withColumn("behaviour_rank", (F.row_number().over(
-        Window.orderBy(F.col("__s").desc_nulls_last(), "vehicle_no")) - 1).cast("int"))
+    b_ranked = sampling.with_row_index(
+        b_side, [F.col("__s").desc_nulls_last(), F.col("vehicle_no")]) \
+        .withColumn("behaviour_rank", F.col("position").cast("int")).drop("position")
     nk = k_side.agg(F.count(F.lit(1)).alias("__nk"))
     nb = b_side.agg(F.count(F.lit(1)).alias("__nb"))
     target = F.floor(F.col("behaviour_rank") * F.col("__nk") / F.col("__nb")).cast("int")
