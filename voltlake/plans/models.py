@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from voltlake.modeling import attribution, isolation, prep, regressors
-from voltlake.operators import chunked, evaluation, features, scoring
+from voltlake.operators import chunked, evaluation, features, sampling, scoring
 from voltlake.plans import analysis
 from voltlake.plans import features as feature_plans
 from voltlake.plans import inputs
@@ -36,14 +36,17 @@ def train_fault_classifier(spark: SparkSession, base_dir: str, seed: int = 42) -
     key = ["vehicle_no", "timestamp", "alert_type", "soc", "battery_voltage", "battery_temp",
            "speed", "source_file"]
     critical = lab.filter(F.col("label") == 1)
-    from voltlake.operators import sampling
     benign = sampling.sample_rows(lab.filter(F.col("label") == 0), critical.count(), seed, key)
     balanced = critical.unionByName(benign)
     h = sampling.hash_rank(key, seed + 7)
-    w = Window.partitionBy("label").orderBy(h, *key)
-    n = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    split = cut_lineage(balanced.withColumn(
-        "split", F.when(F.row_number().over(w) <= F.round(n * 0.2, 0), "test").otherwise("train")))
+    indexed = sampling.with_row_index(balanced.withColumn("__h", h),
+                                      [F.col("label"), F.col("__h"), *[F.col(k) for k in key]])
+    per_class = indexed.groupBy("label").agg(F.min("position").alias("__start"),
+                                              F.count(F.lit(1)).alias("__n"))
+    test = (F.col("position") - F.col("__start")) < F.round(F.col("__n") * 0.2, 0)
+    split = cut_lineage(indexed.join(F.broadcast(per_class), "label")
+                        .withColumn("split", F.when(test, "test").otherwise("train"))
+                        .drop("position", "__start", "__n", "__h"))
     train = split.filter(F.col("split") == "train")
     counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     total = sum(counts.values())
