@@ -106,10 +106,12 @@ def _sign(width: int):
 def _refine(width: int):
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [pack_bits(minima(shingle_set(text.as_py(), width), FINE, 512))
-                    for text in batch.column("text")]
+            lows = [minima(shingle_set(text.as_py(), width), FINE, 512) for text in batch.column("text")]
+            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "fine"])
+                [batch.column("doc_id"), pa.array([pack_bits(low) for low in lows], longs),
+                 pa.array([band_keys(low[:COARSE]) for low in lows], longs)],
+                ["doc_id", "fine", "bands"])
     return refine
 
 
@@ -195,9 +197,12 @@ def _star_pairs(buckets: DataFrame, turn: int, threshold: float, fine: bool) ->
 
 
 def _all_pairs(buckets: DataFrame, threshold: float, fine: bool) -> DataFrame:
-    """All likely pairs of a bucket between members of different groups."""
+    """All likely pairs of a bucket between members of different groups, each
+    only from the first of the buckets that its members share."""
+    first = F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.band")
     return (buckets.alias("l").join(buckets.alias("r"), (F.col("l.band") == F.col("r.band"))
-                                    & (F.col("l.root") < F.col("r.root")) & _likely(threshold, fine))
+                                    & (F.col("l.root") < F.col("r.root"))
+                                    & _likely(threshold, fine) & first)
             .select(*_pair()))
 
 
@@ -259,7 +264,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
             break
         if turn == 1:
             left = texts.join(buckets.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
-            fine = stored(left.mapInArrow(_refine(width), f"doc_id {id_type}, fine array<long>"))
+            fine = stored(left.mapInArrow(_refine(width), f"doc_id {id_type}, fine array<long>, bands array<long>"))
             buckets = buckets.join(fine, "doc_id")
         last = pairs <= few or not found
         rest = (_all_pairs(buckets, threshold, fine=True) if last
