@@ -21,6 +21,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 NODE_SCHEMA = ("tree int, node int, feature int, split double, left int, right int, "
                "size int, depth int")
 
+HASH_RANGE = 2**53
+
 
 def average_path(n: float) -> float:
     """Expected path length of an unsuccessful search in a binary tree of n."""
@@ -57,16 +59,20 @@ def _grow(sample: np.ndarray, rng: np.random.Generator, limit: int) -> list[tupl
     return nodes
 
 
+def sampling_threshold(rows: int, take: int) -> int:
+    """Hash values below which a row becomes a candidate of a tree, so that
+    three times ``take`` rows are expected whatever the size of the table."""
+    return min(HASH_RANGE, -(-3 * take * HASH_RANGE // max(rows, 1)))
+
+
 def fit(df: DataFrame, cols: Sequence[str], key: str, trees: int = 100,
         sample_size: int = 256, seed: int = 42) -> DataFrame:
     """Node table of ``trees`` isolation trees on scaled ``cols``."""
     n = df.count()
     take = min(sample_size, n)
-    rate = min(1.0, 3.0 * take / max(n, 1))
-    threshold = int(rate * 1_000_000)
+    threshold = sampling_threshold(n, take)
     tree_ids = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
-                        lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col(key)), F.lit(1_000_000))
-                        < threshold)
+                        lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col(key)), F.lit(HASH_RANGE)) < threshold)
     candidates = df.select(key, *cols, F.explode(tree_ids).alias("tree"))
     order = F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col(key))
     w = Window.partitionBy("tree").orderBy(order, key)

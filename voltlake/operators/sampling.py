@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltlake.session import cut_lineage
+
 
 def hash_rank(cols: Sequence[Column | str], seed: int) -> Column:
     """A seeded pseudo-random 64-bit key per row (xxHash64)."""
@@ -35,22 +37,23 @@ def sample_evenly(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """
     indexed = with_row_index(df, order)
     n = indexed.agg(F.count(F.lit(1)).alias("__n"))
-    p, span = F.col("position"), F.col("__n") - 1
+    p = F.col("position")
     # Smallest j whose position reaches p, in exact integer arithmetic.
     j = F.expr(f"(position * {k - 1} + (__n - 2)) div (__n - 1)")
     hit = F.when(F.col("__n") <= k, F.lit(True)).otherwise(
         F.expr(f"(({j._jc.toString()}) * (__n - 1)) div {k - 1}") == p)
-    del span
     return indexed.crossJoin(F.broadcast(n)).filter(hit).drop("__n")
 
 
 def with_row_index(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """0-based global position in ``order`` via a range-partitioned sort and
-    per-partition counts; each partition is numbered independently."""
-    sorted_df = df.orderBy(*order)
-    pid = F.spark_partition_id()
-    staged = sorted_df.withColumn("__pid", pid).withColumn(
-        "__local", F.monotonically_increasing_id())
+    per-partition counts; each partition is numbered independently.
+
+    The sorted rows are materialised once. Two runs of a range sort can cut
+    the partitions differently, and counts of one would not fit the rows of
+    the other."""
+    staged = cut_lineage(df.orderBy(*order).withColumns({
+        "__pid": F.spark_partition_id(), "__local": F.monotonically_increasing_id()}))
     counts = staged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"),
                                          F.min("__local").alias("__first"))
     offsets = counts.withColumn(
