@@ -173,5 +173,10 @@ def compare_driver_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def knee_snapshot_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Knee-model input vector from each registry snapshot."""
-    return behaviour.knee_snapshot_features(inputs.registry(spark, base_dir))
+    """Knee-model inputs of every registered vehicle, from vehicles of the fleet
+    with a similar number of charge cycles."""
+    from voltlake.plans import features, knee
+    keys = ["chassis_no", "charge_cycle_count"]
+    curves = (knee.capacity_fade_features(spark, base_dir)
+              .join(features.enrich_cycles_asof(spark, base_dir), keys, "left"))
+    return behaviour.knee_inputs_from_fleet(inputs.registry(spark, base_dir), curves)
