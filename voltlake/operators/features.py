@@ -222,7 +222,7 @@ def soh_history(telemetry: DataFrame) -> DataFrame:
     v = F.col("battery_voltage")
     prev_v = F.lag("battery_voltage").over(w)
     accept = F.when(F.col("position") == 0, F.lit(0.0)) \
-        .otherwise((v - prev_v) / F.greatest(F.abs(F.col("battery_current")), F.lit(1.0)))
+        .otherwise((v - prev_v) / clip(F.abs(F.col("battery_current")), lo=1.0))
     x = F.col("cycles_since_start").cast("double")
     cols = {"initial_soh": first_soh, "charge_acceptance_rate": accept}
     for short, name in HISTORY_SIGNALS.items():

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions import normalize_id
+from voltlake.functions import clip, normalize_id
 from voltlake.operators import scoring
 from voltlake.operators.tables import keep_one_per_key
 
@@ -254,12 +254,12 @@ def lookup(registry: DataFrame, telemetry: DataFrame, requested: DataFrame) -> D
 def cold_start(registry: DataFrame) -> DataFrame:
     """Fallback model inputs for vehicles with little or no history."""
     cycles = F.coalesce(F.col("charge_cycle_count").cast("double"), F.col("mileage") / 58.0)
-    mpc = F.least(F.lit(130.0), F.greatest(F.lit(35.0), 120.0 - 0.045 * cycles))
+    mpc = clip(120.0 - 0.045 * cycles, lo=35.0, hi=130.0)
     out = {
         "cycles": cycles,
-        "days_in_service": F.greatest(F.lit(1.0), F.round(1.25 * cycles, 0)),
+        "days_in_service": clip(F.round(1.25 * cycles, 0), lo=1.0),
         "miles_per_charge": mpc,
-        "degradation_factor": F.least(F.lit(1.0), cycles / 1400.0),
+        "degradation_factor": clip(cycles / 1400.0, hi=1.0),
         "mpc_mean_3": mpc, "mpc_mean_5": mpc, "mpc_mean_10": mpc,
         "temp_stress_index": F.abs(F.col("battery_temp") - 25.0) / 25.0,
         "abs_current": F.abs(F.col("current")),

@@ -4,12 +4,13 @@ WITH c AS (
          coalesce(CAST(charge_cycle_count AS DOUBLE), mileage / 58.0) AS cycles
   FROM fleet_registry
 ), m AS (
-  SELECT *, least(130.0, greatest(35.0, 120.0 - 0.045 * cycles)) AS mpc FROM c
+  SELECT *, CASE WHEN cycles IS NOT NULL
+       THEN least(130.0, greatest(35.0, 120.0 - 0.045 * cycles)) END AS mpc FROM c
 )
 SELECT id, coalesce(cycles, 0.0) AS cycles,
-       coalesce(greatest(1.0, round(1.25 * cycles, 0)), 0.0) AS days_in_service,
+       CASE WHEN cycles IS NULL THEN 0.0 ELSE greatest(1.0, round(1.25 * cycles, 0)) END AS days_in_service,
        coalesce(mpc, 0.0) AS miles_per_charge,
-       coalesce(least(1.0, cycles / 1400.0), 0.0) AS degradation_factor,
+       CASE WHEN cycles IS NULL THEN 0.0 ELSE least(1.0, cycles / 1400.0) END AS degradation_factor,
        coalesce(mpc, 0.0) AS mpc_mean_3, coalesce(mpc, 0.0) AS mpc_mean_5,
        coalesce(mpc, 0.0) AS mpc_mean_10,
        coalesce(abs(battery_temp - 25.0) / 25.0, 0.0) AS temp_stress_index,

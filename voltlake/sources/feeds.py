@@ -61,15 +61,26 @@ def read_json_feed(spark: SparkSession, path: str, feed: str,
 def read_report_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read CSV exports of report workbooks, every cell as text.
 
-    Each row is tagged with the file it came from, and files are unioned by
-    column name, so exports whose columns come in another order still line
-    up.
+    Each row is tagged with the file it came from. Files are read together
+    with those that have the same header, and the groups are unioned by column
+    name, so exports whose columns come in another order still line up.
     """
     schema = FEED_SCHEMAS[feed]
     text_cols = [f.name for f in schema.fields if f.name != "source_file"]
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .csv(path))
-    present = set(raw.columns)
-    cols = [F.col(f"`{c}`").cast("string").alias(c) if c in present
-            else F.lit(None).cast("string").alias(c) for c in text_cols]
-    return raw.select(*cols, F.col("_metadata.file_path").alias("source_file"))
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
+                                         F.monotonically_increasing_id().alias("line"))
+    headers = (lines.where("file_block_start = 0").groupBy("file_path")
+               .agg(F.min_by("value", "line").alias("header"))
+               .groupBy("header").agg(F.collect_list("file_path").alias("files")))
+    out = None
+    for layout in headers.toLocalIterator():
+        raw = (spark.read.option("header", True).option("inferSchema", False)
+               .csv(list(layout["files"])))
+        present = set(raw.columns)
+        cols = [F.col(f"`{c}`").cast("string").alias(c) if c in present
+                else F.lit(None).cast("string").alias(c) for c in text_cols]
+        part = raw.select(*cols, F.col("_metadata.file_path").alias("source_file"))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*text_cols, "source_file"]))
+    return out

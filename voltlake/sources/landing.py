@@ -54,7 +54,7 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def land_feeds(spark: SparkSession, base_dir: str, out_dir: str,
-               feeds=JSON_FEEDS + tuple(REPORT_FEEDS) + ("packets",)) -> DataFrame:
+               feeds=JSON_FEEDS + tuple(REPORT_FEEDS)) -> DataFrame:
     """Land each feed under ``out_dir/<feed>`` partitioned by date and report
     rows read and rows landed per feed."""
     report = []

@@ -83,7 +83,10 @@ def _sequence_updater(length: int, late_us: int, idle_us: int):
             kept = sorted(kept, key=lambda x: (x[0], x[1]))[-length:]
         state.update((max_ts, late, [k[0] for k in kept], [k[1] for k in kept],
                       [k[2] for k in kept]))
-        state.setTimeoutTimestamp(int(max_ts // 1000) + idle_us // 1000)
+        # A vehicle whose newest reading arrives very late is already idle; its
+        # timeout still has to lie after the watermark.
+        idle_at = int(max_ts // 1000) + idle_us // 1000
+        state.setTimeoutTimestamp(max(idle_at, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame({
             "vehicle_id": [vehicle], "sequence": [[k[2] for k in kept]],
             "steps": [len(kept)],
