@@ -195,7 +195,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return rows.mapInArrow(_predict(model), f"row {kind}, lang_pred string, score double")
 
 
-def known_language_only(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+def known_language_only(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, with all columns. The
     model learns from the rows that have a ``lang``."""
     model = fit_language_model(docs)
