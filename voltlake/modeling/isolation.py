@@ -21,7 +21,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 NODE_SCHEMA = ("tree int, node int, feature int, split double, left int, right int, "
                "size int, depth int")
 
-HASH_RANGE = 2**53
+# Draws have whole millionths and, for very large tables, finer steps below them.
+STEPS = 2**31
+HASH_RANGE = 1_000_000 * STEPS
 
 
 def average_path(n: float) -> float:
@@ -71,8 +73,12 @@ def fit(df: DataFrame, cols: Sequence[str], key: str, trees: int = 100,
     n = df.count()
     take = min(sample_size, n)
     threshold = sampling_threshold(n, take)
-    tree_ids = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
-                        lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col(key)), F.lit(HASH_RANGE)) < threshold)
+
+    def draw(tree):
+        whole = F.pmod(F.xxhash64(F.lit(seed), tree, F.col(key)), F.lit(1_000_000))
+        return whole * F.lit(STEPS) + F.pmod(F.xxhash64(F.lit(seed + 2), tree, F.col(key)), F.lit(STEPS))
+
+    tree_ids = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: draw(t) < threshold)
     candidates = df.select(key, *cols, F.explode(tree_ids).alias("tree"))
     order = F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col(key))
     w = Window.partitionBy("tree").orderBy(order, key)
