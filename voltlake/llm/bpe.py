@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
@@ -145,10 +146,10 @@ class WordCoder:
         self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, tuple[bytes, bytes]] = {}
 
-    def _add(self, words: list[bytes], ids: list[np.ndarray]) -> None:
-        texts = self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+    def _add(self, words: list[bytes], ids: list[list[int]]) -> None:
+        texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
         for word, own, text in zip(words, ids, texts, strict=True):
-            self.known[word] = own.astype("<u4").tobytes(), text.encode()
+            self.known[word] = struct.pack(f"<{len(own)}I", *own), text.encode()
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Encode and decode the words of some texts that are not known yet."""
@@ -159,18 +160,17 @@ class WordCoder:
         plain = []
         for word in words:
             if len(word) > self.leaf and not any(s in word for s in self.special):
-                self._add([word], [np.array(_word_ids(self.tokenizer, word.decode(), self.leaf))])
+                self._add([word], [_word_ids(self.tokenizer, word.decode(), self.leaf)])
             elif SEPARATOR in word or len(word) > self.leaf:
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                self._add([word], [np.array(ids, "<u4")])
+                self._add([word], [self.tokenizer.encode(word.decode(), add_special_tokens=False).ids])
             else:
                 plain.append(word)
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
             joined = (b" " + SEPARATOR + b" ").join(some).decode()
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
-            parts = np.split(ids, np.flatnonzero(ids == self.separator[0]))
-            self._add(some, [parts[0], *(part[1:] for part in parts[1:])])
+            ids = self.tokenizer.encode(joined, add_special_tokens=False).ids
+            ends = [k for k, own in enumerate(ids) if own == self.separator[0]] + [len(ids)]
+            self._add(some, [ids[a:b] for a, b in zip([0, *(k + 1 for k in ends)], ends, strict=False)])
 
     def code(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
         """For each text: its ids as unsigned 32-bit integers, its decoded text."""
@@ -189,8 +189,10 @@ class SpacedCoder:
         self.starts = np.array([(tokenizer.id_to_token(k) or "").startswith("Ġ")
                                 for k in range(size)])
         self.ids: dict[str, bytes] = {}
+        self.stops = {stop: self._encode(stop).tobytes() for stop in ".,"}
         # White space before a space would share a token with it.
         self.unsafe = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+        self.unsafe_ascii = [pair for pair in self.unsafe if pair.isascii()]
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -204,18 +206,28 @@ class SpacedCoder:
         if "" in words:
             self.ids[""] = self._encode(" ").tobytes()
             words.remove("")
+        # A stop or comma after a letter is a token of its own.
+        ended = [word for word in words if word[-1] in self.stops and word[-2:-1].isalpha()]
+        words.difference_update(ended)
+        words.update(word[:-1] for word in ended if word[:-1] not in self.ids)
         some = list(words)
         for at in range(0, len(some), 1000):
             part = some[at:at + 1000]
             ids = self._encode(" " + " ".join(part))
-            for word, own in zip(part, np.split(ids, np.flatnonzero(self.starts[ids])[1:]), strict=True):
-                self.ids[word] = own.tobytes()
+            starts = (4 * np.flatnonzero(self.starts[ids])).tolist()
+            whole = ids.tobytes()
+            for word, a, b in zip(part, starts, [*starts[1:], len(whole)], strict=True):
+                self.ids[word] = whole[a:b]
+        for word in ended:
+            self.ids[word] = self.ids[word[:-1]] + self.stops[word[-1]]
 
     def code(self, texts: list[str | None]) -> Iterator[bytes]:
         """For each text: its ids as unsigned 32-bit integers."""
         whole = [text or "" for text in texts]
-        split = [[text] if any(pair in text for pair in self.unsafe) else text.split(" ")
-                 for text in whole]
+        split = []
+        for text in whole:
+            unsafe = self.unsafe_ascii if text.isascii() else self.unsafe
+            split.append([text] if any(pair in text for pair in unsafe) else text.split(" "))
         found = looked_up(self.ids, [words[1:] for words in split], self.learn)
         for words, ids in zip(split, found, strict=True):
             yield self._encode(words[0]).tobytes() + b"".join(ids)
