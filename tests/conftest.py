@@ -11,7 +11,6 @@ def spark():
     session = build_session(master="local[4]", conf={"spark.sql.shuffle.partitions": "8"})
     if not session.conf.get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     yield session
 

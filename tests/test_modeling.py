@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from voltlake.modeling import isolation, neighbors
@@ -8,11 +9,13 @@ from voltlake.operators.series import (ewm_adjusted, ewm_recursive, ewm_horizon,
 from voltlake.plans.models import nnls
 
 
-def test_knn_is_exact(spark):
+@pytest.mark.parametrize("block_rows", [40, 8192])
+def test_knn_is_exact(spark, block_rows):
     rng = np.random.default_rng(5)
     train = rng.normal(size=(400, 4))
     train[:150] *= 0.02  # a dense cluster
-    query = np.vstack([rng.normal(size=(30, 4)), rng.normal(size=(5, 4)) * 10])
+    train[150:260] = train[150]  # more equal rows than a small block holds
+    query = np.vstack([rng.normal(size=(29, 4)), train[150:151], rng.normal(size=(5, 4)) * 10])
     y = rng.normal(size=400)
     cols = ["a", "b", "c", "d"]
     tdf = spark.createDataFrame(
@@ -20,14 +23,17 @@ def test_knn_is_exact(spark):
         "chassis_no string, ts long, y double, " + ", ".join(c + " double" for c in cols))
     qdf = spark.createDataFrame([(i, *map(float, query[i])) for i in range(len(query))],
                                 "q long, " + ", ".join(c + " double" for c in cols))
-    got = neighbors.knn_regress(tdf, qdf, cols, ["q"], ["chassis_no", "ts"], "y", k=7) \
-        .toPandas().set_index("q")
-    assert len(got) == len(query)
+    near = neighbors.knn_candidates(tdf, qdf, cols, ["q"], ["chassis_no", "ts"], "y", 7,
+                                    block_rows=block_rows)
+    got = near.groupBy("q").agg(F.avg("y").alias("prediction"),
+                                F.max("distance").alias("reach")).toPandas().set_index("q")
+    assert near.count() == 7 * len(query)
     names = np.array([f"v{i % 7}" for i in range(400)])
     for i, row in enumerate(query):
         d = np.sqrt(((train - row) ** 2).sum(axis=1))
         order = np.lexsort((np.arange(400), names, d))
         assert abs(got.loc[i, "prediction"] - y[order[:7]].mean()) < 1e-9
+        assert abs(got.loc[i, "reach"] - d[order[6]]) < 1e-9
 
 
 def test_nnls_optimality():

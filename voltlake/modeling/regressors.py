@@ -10,13 +10,16 @@ penalty on the mean squared error stays ``alpha``.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.modeling import neighbors, prep
@@ -58,10 +61,7 @@ def fit_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> DataFram
     task. Iterative learners run one job per tree level or boosting round,
     so on small tables fewer partitions cut scheduling overhead, while large
     tables keep one task per slice of rows."""
-    n = df.count()
-    parts = max(1, min(4 * df.sparkSession.sparkContext.defaultParallelism * 16,
-                       -(-n // rows_per_partition)))
-    return df.repartition(parts)
+    return df.repartition(max(1, -(-df.count() // rows_per_partition)))
 
 
 def label_stats(train: DataFrame, label: str = "label") -> tuple[int, float]:
@@ -84,67 +84,46 @@ class FittedTask:
         return prep.prepare(df, self.stats, self.features)
 
     def save(self, path: str) -> None:
-        """Save every fitted model and the scaler statistics under ``path``;
-        a nearest-neighbour model is saved as its scaled training rows."""
-        self.stats.write.mode("overwrite").parquet(os.path.join(path, "scaler"))
+        """Save every fitted model and the scaler statistics under ``path``."""
+        self.stats.write.parquet(os.path.join(path, "scaler"))
         for name, model in self.models.items():
-            if model is not None:
-                model.write().overwrite().save(os.path.join(path, name))
-            else:
-                order = [c for c in ("chassis_no", "vehicle_no", "timestamp", "record_id")
-                         if c in self.train.columns]
-                scaled = prep.apply_scaler(self.train.select(*self.features, "label", *order),
-                                           self.stats, self.features)
-                scaled.write.mode("overwrite").parquet(os.path.join(path, name))
+            model.save(os.path.join(path, name))
 
 
 def fit_task(train: DataFrame, features: Sequence[str], target: str,
              models: Sequence[str] = DEFAULT_MODELS, seed: int = 42) -> FittedTask:
-    """Fit imputation, scaling and each MLlib model on training rows."""
+    """Fit imputation, scaling and each model on training rows. Models are
+    fitted side by side, since one learner's short jobs leave cores idle."""
     stats = prep.fit_scaler(train, features)
     stats = cut_lineage(stats)
     ready = cut_lineage(fit_partitions(
         prep.prepare(train, stats, features)
         .withColumn("label", F.col(target).cast("double"))))
     n, std = label_stats(ready)
-    fitted = {}
-    for kind in models:
+    order = [c for c in ("chassis_no", "vehicle_no", "timestamp", "record_id")
+             if c in ready.columns]
+
+    def fit(kind: str):
         if kind.startswith("knn_"):
-            fitted[kind] = None
-            continue
-        fitted[kind] = Pipeline(stages=[estimator(kind, n, std, seed)]).fit(ready)
-    return FittedTask(features, stats, fitted, ready, target)
+            return neighbors.NeighbourModel(ready, order, int(kind.split("_")[1]))
+        return Pipeline(stages=[estimator(kind, n, std, seed)]).fit(ready)
+
+    return FittedTask(features, stats, dict(zip(models, side_by_side(fit, models))), ready,
+                      target)
+
+
+def side_by_side(work: Callable, items: Sequence) -> list:
+    """Results of ``work`` for each item, run as concurrent Spark jobs."""
+    with ThreadPool(max(1, len(items))) as pool:
+        return pool.map(inheritable_thread_target(work), items)
 
 
 def predict_task(task: FittedTask, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Long prediction table of every model on ``rows``."""
     ready = task.prepare(rows).withColumn("y", F.col(task.target).cast("double"))
-    out = None
-    for name, model in task.models.items():
-        if name.startswith("knn_"):
-            part = _knn_part(task, ready, keys, int(name.split("_")[1]), name)
-        else:
-            part = model.transform(ready).select(F.lit(name).alias("model"), *keys, "y",
-                                                 "y_hat")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _knn_part(task: FittedTask, ready: DataFrame, keys: Sequence[str], k: int,
-              name: str) -> DataFrame:
-    """k-nearest-neighbour mean of the training label for each row.
-
-    Rows are identified by a hash of their keys and features; identical rows
-    share one neighbour search and get the same prediction.
-    """
-    order = [c for c in ("chassis_no", "vehicle_no", "timestamp", "record_id")
-             if c in task.train.columns]
-    q = ready.withColumn("__row", F.xxhash64(*[F.col(c) for c in list(keys) + task.features]))
-    distinct_q = q.select("__row", *task.features).dropDuplicates(["__row"])
-    near = neighbors.knn_regress(task.train.select(*task.features, "label", *order), distinct_q,
-                                 task.features, ["__row"], order, "label", k=k)
-    return (q.join(near, "__row").select(F.lit(name).alias("model"), *keys, "y",
-                                         F.col("prediction").alias("y_hat")))
+    parts = [model.transform(ready).select(F.lit(name).alias("model"), *keys, "y", "y_hat")
+             for name, model in task.models.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def polynomial_ridge(train: DataFrame, features: Sequence[str], degree: int = 2):
@@ -156,6 +135,9 @@ def polynomial_ridge(train: DataFrame, features: Sequence[str], degree: int = 2)
     return Pipeline(stages=[poly, ridge]).fit(train)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
+def load_model(spark: SparkSession, path: str, name: str):
+    """A model saved by :meth:`FittedTask.save`, ready to ``transform``."""
+    if name.startswith("knn_"):
+        return neighbors.NeighbourModel.load(spark, os.path.join(path, name),
+                                             int(name.split("_")[1]))
+    return PipelineModel.load(os.path.join(path, name))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.modeling import neighbors, prep, regressors
 from voltlake.operators import evaluation, features
+from voltlake.plans import clean, inputs
 from voltlake.plans import features as feature_plans
-
 from voltlake.session import checkpoint_root, cut_lineage
-from voltlake.sources.landing import fresh_folder
+from voltlake.sources.feeds import feed_path
+from voltlake.sources.landing import fresh_folder, is_complete
 
 
 def _clip(col, lo=None, hi=None):
@@ -55,7 +57,8 @@ def train_task(spark: SparkSession, base_dir: str, task: str,
                models=regressors.DEFAULT_MODELS, out_dir: str | None = None,
                score_splits=("train", "test")):
     """Fit every model of a task on training vehicles; return the fitted task
-    and the long prediction table over the rows of ``score_splits``."""
+    and the long prediction table over the rows of ``score_splits``. With
+    ``out_dir``, a new folder, models, rows and predictions are written there."""
     spec = task_spec(spark, base_dir, task)
     table = cut_lineage(prep.vehicle_split(
         spec["table"].filter(F.col(spec["target"]).isNotNull()), spec["key"]))
@@ -65,9 +68,10 @@ def train_task(spark: SparkSession, base_dir: str, task: str,
     pred = regressors.predict_task(fitted, scored, spec["keys"] + ["split"])
     pred = pred.withColumn("y_hat", _clip(F.col("y_hat"), spec["lo"], spec["hi"]))
     if out_dir:
-        fitted.save(os.path.join(out_dir, "models", task))
-        metrics = evaluation.regression_metrics(pred, by=("model", "split"))
-        metrics.write.mode("overwrite").parquet(os.path.join(out_dir, "metrics", task))
+        fitted.save(os.path.join(out_dir, "models"))
+        table.write.parquet(os.path.join(out_dir, "rows"))
+        pred.write.parquet(os.path.join(out_dir, "predictions"))
+        pred = spark.read.parquet(os.path.join(out_dir, "predictions"))
     return fitted, pred, spec
 
 
@@ -119,53 +123,65 @@ def knn_soc_predict(spark: SparkSession, base_dir: str) -> DataFrame:
                                          "weighted_prediction")
 
 
-def run_batch_retrain(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit all regressors of the four tasks; return train and test metrics
-    with the champion (best test R², ties by name) marked per task. With
-    ``out_dir`` the models, scalers and the metrics table are written there."""
-    parts = []
-    for task in ("soc", "soh", "rul", "range"):
-        _, pred, _ = train_task(spark, base_dir, task, out_dir=out_dir)
-        m = evaluation.regression_metrics(pred, by=("model", "split"))
-        parts.append(m.withColumn("task", F.lit(task)))
-    metrics = parts[0]
-    for p in parts[1:]:
-        metrics = metrics.unionByName(p)
+TASKS = ("soc", "soh", "rul", "range")
+
+
+def run_batch_retrain(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Clean the feeds, fit all regressors of the four tasks and write tables,
+    models and metrics to ``out_dir``. The champion of a task has the best
+    test R² (ties by name); ``folder`` is where the task's models lie.
+
+    A run on the ``out_dir`` of a stopped one repeats only unfinished work:
+    feeds whose clean table is there and tasks whose metrics are there stay.
+    """
+    clean.clean_feeds_job(spark, base_dir, out_dir)
+
+    def retrain(task: str) -> DataFrame:
+        done = os.path.join(out_dir, "metrics", task)
+        if not is_complete(spark, done):
+            folder = fresh_folder(os.path.join(out_dir, "tasks"), task)
+            _, pred, _ = train_task(spark, out_dir, task, out_dir=folder)
+            metrics = evaluation.regression_metrics(pred, by=("model", "split"))
+            # Two rows per model, in one file that is there as a whole or not at all.
+            (metrics.select(F.lit(task).alias("task"), "*", F.lit(folder).alias("folder"))
+             .coalesce(1).write.mode("append").parquet(done))
+        return spark.read.parquet(done)
+
+    metrics = reduce(DataFrame.unionByName, regressors.side_by_side(retrain, TASKS))
     best = (metrics.filter(F.col("split") == "test")
             .groupBy("task").agg(F.min_by("model", F.struct(-F.col("r2"), F.col("model")))
                                  .alias("__champion")))
-    out = metrics.join(best, "task", "left").select(
+    return metrics.join(best, "task", "left").select(
         "task", "model", "split", "rows", "rmse", "mae", "r2", "mape",
-        (F.col("model") == F.col("__champion")).alias("champion"))
-    if out_dir:
-        out.write.mode("overwrite").parquet(os.path.join(out_dir, "metrics_table"))
-        out = spark.read.parquet(os.path.join(out_dir, "metrics_table"))
-    return out
+        (F.col("model") == F.col("__champion")).alias("champion"), "folder")
 
 
-# Retrain runs of this process, by application and feed folder, so the jobs
-# that read a retrain's models or metrics share one run.
-_RETRAINED: dict[tuple[str, str], str] = {}
+# Retrain runs of this process, by application, feed folder and state of its
+# files, so the jobs that read a retrain's models or metrics share one run.
+_RETRAINED: dict[tuple, str] = {}
 
 
 def retrained_models(spark: SparkSession, base_dir: str) -> str:
-    """Folder of this session's retrain of ``base_dir``, running it once into
-    a new folder below the checkpoint root."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
-    path = _RETRAINED.get(key)
-    if path is None:
+    """Folder of this session's retrain of ``base_dir``, run once for each
+    state of the feeds into a new folder below the checkpoint root."""
+    feeds = [spark.read.parquet(feed_path(base_dir, feed)).select("_metadata.*")
+             for feed in inputs.TRAINING_FEEDS]
+    state = reduce(DataFrame.unionByName, feeds).agg(
+        F.max("file_modification_time"), F.count(F.lit(1))).first()
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), *state)
+    if key not in _RETRAINED:
         path = fresh_folder(checkpoint_root(spark), "retrain")
-        run_batch_retrain(spark, base_dir, out_dir=path)
+        run_batch_retrain(spark, base_dir, path).write.parquet(
+            os.path.join(path, "metrics_table"))
         _RETRAINED[key] = path
-    return path
+    return _RETRAINED[key]
 
 
-def batch_retrain(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def batch_retrain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole retrain: clean feeds, four task tables, six regressors per task,
     metrics per task, model and split, and the recorded champion per task."""
-    if out_dir is not None:
-        return run_batch_retrain(spark, base_dir, out_dir)
-    return spark.read.parquet(os.path.join(retrained_models(spark, base_dir), "metrics_table"))
+    return spark.read.parquet(
+        os.path.join(retrained_models(spark, base_dir), "metrics_table")).drop("folder")
 
 
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def landing_date(df: DataFrame, feed: str):
     return F.to_date(F.col("timestamp"))
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a job has finished writing the table at ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -62,7 +63,7 @@ def land_feeds(spark: SparkSession, base_dir: str, out_dir: str,
         target = os.path.join(out_dir, feed)
         source = read_feed(spark, base_dir, feed)
         rows_in = source.count()
-        if not _complete(spark, target):
+        if not is_complete(spark, target):
             flat = flatten_record(source, feed) if feed in JSON_FEEDS else source
             (flat.withColumn("date", landing_date(flat, feed))
              .write.mode("overwrite").partitionBy("date").parquet(target))
