@@ -115,7 +115,7 @@ def fit_task(train: DataFrame, features: Sequence[str], target: str,
 def side_by_side(work: Callable, items: Sequence) -> list:
     """Results of ``work`` for each item, run as concurrent Spark jobs."""
     with ThreadPool(max(1, len(items))) as pool:
-        return pool.map(inheritable_thread_target(work), items)
+        return pool.map(inheritable_thread_target(SparkSession.active())(work), items)
 
 
 def predict_task(task: FittedTask, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -268,7 +268,7 @@ def fit_kernel_regressor(spark: SparkSession, base_dir: str, components: int = 2
 
 # ------------------------------------------------------------ blending
 
-BLEND_MEMBERS = ("ridge", "lasso", "decision_tree", "random_forest", "boosted_trees")
+BLEND_MEMBERS = regressors.DEFAULT_MODELS
 
 
 def nnls(gram: np.ndarray, rhs: np.ndarray, iters: int = 5000) -> np.ndarray:
@@ -333,13 +333,9 @@ def blend_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ SOC model audits
 
-AUDIT_MODELS = ("ridge", "lasso", "decision_tree", "random_forest")
-
-
 def soc_champion(spark: SparkSession, base_dir: str):
     """Fit the SOC models, pick the best test R², return it with test rows."""
-    fitted, pred, spec = training.train_task(spark, base_dir, "soc", models=AUDIT_MODELS,
-                                             score_splits=("test",))
+    fitted, pred, spec = training.train_task(spark, base_dir, "soc", score_splits=("test",))
     metrics = evaluation.regression_metrics(pred).collect()
     best = sorted(metrics, key=lambda r: (-(r["r2"] if r["r2"] is not None else -1e18),
                                           r["model"]))[0]["model"]
@@ -370,26 +366,27 @@ def noise_robustness(spark: SparkSession, base_dir: str, seed: int = 42) -> Data
 
 
 def feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rankings per SOC model: exact linear contributions; for tree
-    models sampled Shapley values and the built-in importances."""
+    """Feature rankings per SOC model: exact linear contributions, sampled
+    Shapley values for all others, and the built-in importances of trees."""
     fitted, _, test, spec = soc_champion(spark, base_dir)
     feats = fitted.features
     scaled = cut_lineage(prep.apply_scaler(test, fitted.stats, feats))
     parts = []
+    background = prep.apply_scaler(fitted.train.select(*feats), fitted.stats, feats)
     for name, pipeline in fitted.models.items():
-        model = pipeline.stages[-1]
+        model = getattr(pipeline, "stages", [pipeline])[-1]
         if hasattr(model, "coefficients"):
             coef = model.coefficients.toArray()
             imp = scaled.agg(*[F.avg(F.abs(F.col(c) * float(coef[i]))).alias(c)
                                for i, c in enumerate(feats)]).collect()[0]
             parts += [(name, "linear_contribution", c, float(imp[c])) for c in feats]
-        if hasattr(model, "featureImportances"):
-            fi = model.featureImportances.toArray()
-            parts += [(name, "tree_importance", c, float(fi[i])) for i, c in enumerate(feats)]
-            background = prep.apply_scaler(fitted.train.select(*feats), fitted.stats, feats)
+        else:
             shap = attribution.sampled_shapley(pipeline, scaled, background, feats).collect()
             parts += [(name, "sampled_shapley", r["feature"], float(r["importance"]))
                       for r in shap]
+        if hasattr(model, "featureImportances"):
+            fi = model.featureImportances.toArray()
+            parts += [(name, "tree_importance", c, float(fi[i])) for i, c in enumerate(feats)]
     df = spark.createDataFrame(parts, "model string, method string, feature string, "
                                       "importance double")
     w = Window.partitionBy("model", "method").orderBy(F.col("importance").desc(), "feature")

@@ -82,6 +82,20 @@ def _test_predictions(spark, base_dir, task):
         F.col("y_hat").alias("prediction"))
 
 
+def scale_features_train_only(spark: SparkSession, base_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """SOH training features imputed and standardised with statistics of the
+    training vehicles, one row per feature; ``out_dir`` keeps the statistics."""
+    spec = task_spec(spark, base_dir, "soh")
+    names = spec["features"]
+    table = cut_lineage(prep.vehicle_split(spec["table"], spec["key"]))
+    stats = cut_lineage(prep.fit_scaler(table.filter(F.col("split") == "train"), names))
+    if out_dir:
+        stats.write.parquet(os.path.join(out_dir, "scaler"))
+    return (prep.apply_scaler(table, stats, names)
+            .unpivot(["chassis_no", "timestamp", "split"], names, "feature", "value"))
+
+
 def train_soc_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-vehicle SOC predictions of every regressor."""
     return _test_predictions(spark, base_dir, "soc")
