@@ -34,8 +34,8 @@ class CleanResult:
     uncapped: DataFrame | None = None
 
     def capping_report(self) -> DataFrame:
-        """Values capped per column, counted on the pre-capping table."""
-        return capping_report(self.uncapped, self.bounds, self.capped_columns)
+        """What capping changed per column, measured on the table before it."""
+        return capping_report(self.uncapped, self.capped_columns)
 
 
 TELEMETRY_CODES = {"oem": "oem_code", "model": "model_code",
@@ -137,13 +137,15 @@ def clean_device_telemetry(raw: DataFrame, quantiles: str = "exact",
 def clean_charge_log(raw: DataFrame, quantiles: str = "exact",
                      codes: bool = True) -> CleanResult:
     """Charge log: typed, one row per (chassis, instant), capped; rows with a
-    missing or negative cycle count dropped."""
+    missing or negative cycle count dropped. ``recorded_cycle`` keeps the cycle
+    number as it was before capping."""
     typed = _dedupe_by_instant(_type_export(raw, CHARGE_COLUMN_MAP))
     bounds = quartile_bounds(typed, CHARGE_MEASURES, method=quantiles)
     coded, dictionary = _codes(typed, {"oem": "oem_code", "model": "model_code"}, codes)
-    capped = apply_bounds(coded, bounds, CHARGE_MEASURES)
+    recorded = coded.withColumn("recorded_cycle", F.col("charge_cycle_count"))
+    capped = apply_bounds(recorded, bounds, CHARGE_MEASURES)
     table = capped.filter(F.col("charge_cycle_count") >= 0)
-    order = (["record_id"] + list(CHARGE_COLUMN_MAP.values())
+    order = (["record_id", "recorded_cycle"] + list(CHARGE_COLUMN_MAP.values())
              + (["oem_code", "model_code"] if codes else []))
     return CleanResult(table.select(*order), dictionary, bounds,
                        CHARGE_MEASURES, coded)

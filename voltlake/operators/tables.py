@@ -101,14 +101,38 @@ def apply_bounds(df: DataFrame, bounds: DataFrame, cols: Sequence[str]) -> DataF
     return capped.drop(*[f"{c}__{s}" for c in cols for s in ("lo", "hi")])
 
 
-def capping_report(df: DataFrame, bounds: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count of values each bound would cap, one row per column."""
-    joined = df.crossJoin(F.broadcast(bounds))
-    counts = joined.agg(*[
-        F.count_if((F.col(c) < F.col(f"{c}__lo")) | (F.col(c) > F.col(f"{c}__hi")))
-        .alias(c) for c in cols])
-    stack = ", ".join(f"'{c}', `{c}`" for c in cols)
-    return counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, capped)")
+def capping_report(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+    """What capping at the quartile bounds changes, one row per column.
+
+    Values that lie on their bound are not counted. A column without values
+    keeps its row, with counts 0.
+    """
+    fitted = df.agg(*[F.struct(
+        F.count(c).alias("values"), F.avg(c).alias("mean"),
+        F.expr(f"percentile(`{c}`, array(0.25D, 0.75D))").alias("quartiles")).alias(f"{c}__fit")
+        for c in cols])
+
+    def row(c: str) -> Column:
+        fit = F.col(f"{c}__fit")
+        q1, q3 = fit["quartiles"][0], fit["quartiles"][1]
+        low, high = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+
+        def slack(bound: Column) -> Column:
+            return 1e-9 * F.greatest(F.lit(1.0), F.abs(bound))
+
+        below = F.count_if(F.col(c) < low - slack(low))
+        above = F.count_if(F.col(c) > high + slack(high))
+        values = F.coalesce(F.max(fit["values"]), F.lit(0))
+        return F.struct(
+            F.lit(c).alias("measure"), values.alias("values"), F.max(q1).alias("q1"),
+            F.max(q3).alias("q3"), F.max(low).alias("low"), F.max(high).alias("high"),
+            below.alias("capped_low"), above.alias("capped_high"),
+            F.try_divide(100.0 * (below + above), values).alias("capped_pct"),
+            F.max(fit["mean"]).alias("mean_before"),
+            F.avg(clip(c, low, high)).alias("mean_after"))
+
+    return (df.crossJoin(F.broadcast(fitted))
+            .agg(F.array(*[row(c) for c in cols]).alias("rows")).select(F.inline("rows")))
 
 
 def cap_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5,

@@ -8,10 +8,13 @@ columns a job asks for.
 
 from __future__ import annotations
 
+import csv
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from voltlake.sources.schemas import FEED_SCHEMAS
 
@@ -59,28 +62,29 @@ def read_json_feed(spark: SparkSession, path: str, feed: str,
 
 
 def read_report_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read CSV exports of report workbooks, every cell as text.
+    """Read the CSV exports of report workbooks in a folder, every cell as text.
 
-    Each row is tagged with the file it came from. Files are read together
-    with those that have the same header, and the groups are unioned by column
-    name, so exports whose columns come in another order still line up.
+    Files are read together with those that have the same header, and the
+    groups are unioned by column name, so columns may come in any order and
+    may be missing. Cells keep their text, line breaks included; empty ones
+    are null. ``source_file`` is the name in a ``source_file=<name>`` folder,
+    or else the path of the file.
     """
-    schema = FEED_SCHEMAS[feed]
-    text_cols = [f.name for f in schema.fields if f.name != "source_file"]
+    names = [f.name for f in FEED_SCHEMAS[feed].fields]
     lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
                                          F.monotonically_increasing_id().alias("line"))
     headers = (lines.where("file_block_start = 0").groupBy("file_path")
                .agg(F.min_by("value", "line").alias("header"))
                .groupBy("header").agg(F.collect_list("file_path").alias("files")))
-    out = None
+    out = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in names))
     for layout in headers.toLocalIterator():
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .csv(list(layout["files"])))
-        present = set(raw.columns)
-        cols = [F.col(f"`{c}`").cast("string").alias(c) if c in present
-                else F.lit(None).cast("string").alias(c) for c in text_cols]
-        part = raw.select(*cols, F.col("_metadata.file_path").alias("source_file"))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*text_cols, "source_file"]))
+        present = next(csv.reader([layout["header"]]))
+        schema = StructType([StructField(c, StringType()) for c in [*present, "source_file"]])
+        cells = (spark.read.schema(schema)
+                 .options(header=True, multiLine=True, escape='"', basePath=path)
+                 .csv([unquote(f) for f in layout["files"]]))
+        out = out.unionByName(cells.select(
+            *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if c in present
+              else F.lit(None).cast("string").alias(c) for c in names if c != "source_file"],
+            F.coalesce("source_file", "_metadata.file_path").alias("source_file")))
     return out
