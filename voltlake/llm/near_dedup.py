@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm.components import connected_components
 from voltlake.llm.storage import small_batches, stored
+from voltlake.operators.graph import connected_components
 from voltlake.session import cut_lineage
 
 BANDS, ROWS, BITS = 25, 5, 2
@@ -256,7 +256,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     buckets = stored(buckets.join(shared, "band").withColumn("root", F.col("doc_id")))
     links = _confirmed(_star_pairs(buckets, 0, threshold, fine=False), texts, width, threshold)
-    groups = connected_components(links)
+    groups = connected_components(links, name="doc_id")
     few, turn, found = PAIRS_PER_DOCUMENT * firsts.count(), 1, True
     while True:
         buckets, pairs = _unsettled(buckets, groups)
@@ -273,7 +273,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         found = not more.isEmpty()
         if found:
             links = links.unionByName(more)
-            groups = connected_components(links)
+            groups = connected_components(links, name="doc_id")
         if last:
             break
         turn += 1
