@@ -22,14 +22,12 @@ def regression_metrics(pred: DataFrame, by: Sequence[str] = ("model",),
     y, yh = F.col("y"), F.col("y_hat")
     both = pred.filter(y.isNotNull() & yh.isNotNull())
     sse = F.sum((y - yh) * (y - yh))
-    sst = F.sum(y * y) - F.sum(y) * F.sum(y) / F.count(F.lit(1))
     agg = both.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(sse / F.count(F.lit(1))).alias("rmse"),
         F.avg(F.abs(y - yh)).alias("mae"),
         sse.alias("__sse"), F.var_pop(y).alias("__var"),
         F.avg(F.when(y != 0, F.abs(y - yh) / F.abs(y) * 100.0)).alias("mape"))
-    del sst
     r2 = F.when(F.col("__var") > 0, 1.0 - F.col("__sse") / (F.col("__var") * F.col("rows")))
     return agg.select(*by, "rows", F.bround("rmse", digits).alias("rmse"),
                       F.bround("mae", digits).alias("mae"), F.bround(r2, digits).alias("r2"),
