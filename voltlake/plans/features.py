@@ -25,11 +25,10 @@ def build_master_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_master_table_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the full master table (all clean telemetry columns plus the
-    summaries), partitioned by date, and return it as read back."""
+    summaries) to a new folder, partitioned by date, and return it as read back."""
     full = master(spark, base_dir).drop("__trip_rows")
     path = f"{out_dir}/master"
-    full.withColumn("date", F.to_date("timestamp")).write.mode("overwrite") \
-        .partitionBy("date").parquet(path)
+    full.withColumn("date", F.to_date("timestamp")).write.partitionBy("date").parquet(path)
     return spark.read.parquet(path)
 
 

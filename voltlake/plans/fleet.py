@@ -125,11 +125,11 @@ def build_vehicle_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_vehicle_registry_job(spark: SparkSession, base_dir: str, out_dir: str,
                                jdbc_url: str | None = None, table: str = "vehicles",
                                jdbc_properties: dict | None = None) -> DataFrame:
-    """Build the registry, export it as JSON and a Parquet snapshot, and
+    """Build the registry, export it to a new folder as JSON and a Parquet snapshot, and
     replace all rows of the registry table in a SQL store when given."""
     reg = build_vehicle_registry(spark, base_dir)
-    reg.write.mode("overwrite").json(f"{out_dir}/registry_json")
-    reg.write.mode("overwrite").parquet(f"{out_dir}/registry_snapshot")
+    reg.write.json(f"{out_dir}/registry_json")
+    reg.write.parquet(f"{out_dir}/registry_snapshot")
     if jdbc_url:
         (reg.write.mode("overwrite").option("truncate", True)
          .jdbc(jdbc_url, table, properties=jdbc_properties or {}))

@@ -21,9 +21,9 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def export_registry(registry: DataFrame, path: str) -> None:
-    """Write the registry as JSON Lines; null fields are left out."""
+    """Write the registry as JSON Lines to a new folder; null fields are left out."""
     columns = [f.name for f in FLEET_REGISTRY.fields]
-    registry.select(columns).write.mode("overwrite").option("timestampFormat", TIME_FORMAT).json(path)
+    registry.select(columns).write.option("timestampFormat", TIME_FORMAT).json(path)
 
 
 def load_registry(spark: SparkSession, path: str) -> DataFrame:
