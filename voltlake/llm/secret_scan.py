@@ -19,14 +19,16 @@ ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*[
             r"([A-Za-z0-9+/_.=-]+)")
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_KEY = r"(?<![0-9a-f])[0-9a-f]{32,}"
-LONG_STRING = r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/=]*+[0-9])[A-Za-z0-9+/=]{20,}+"
+#: An equals sign belongs to a string only as padding at its end.
+LONG_STRING = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{20,}+"
+               r"(?:={1,6}+(?![A-Za-z0-9+/=]))?+")
 #: Symbols of each encoding in their order, and what a string in it looks like.
 ENCODINGS = {
     "0123456789abcdef": r"^(?=.*[a-f])(?=.*[0-9])[0-9a-f]+$",
     "0123456789ABCDEF": r"^(?=.*[A-F])(?=.*[0-9])[0-9A-F]+$",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ": r"^(?=.*[A-Z])(?=.*[0-9])[0-9A-Z]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/":
-        r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9+/]+=*$",
+        r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9+/]+$",
 }
 FALSE_REJECTIONS = 0.05
 LENGTH_STEP, LONGEST_STEP = 16, 8
@@ -40,10 +42,11 @@ def _tail(z: Column) -> Column:
 def randomness(found: Column) -> Column:
     """The smallest p-value of the three tests times three, at most 1; null for
     a string in none of the encodings."""
-    chosen = F.coalesce(*[F.when(found.rlike(form), F.lit(symbols))
+    bare = F.regexp_replace(found, "=+$", "")
+    chosen = F.coalesce(*[F.when(bare.rlike(form), F.lit(symbols))
                           for symbols, form in ENCODINGS.items()])
     size = F.length(chosen).cast("double")
-    codes = F.transform(F.split(F.regexp_replace(found, "=+$", ""), ""),
+    codes = F.transform(F.split(bare, ""),
                         lambda c: F.position(c, chosen).cast("double"))
 
     def tests(x: Column) -> Column:
