@@ -19,16 +19,21 @@ ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*[
             r"([A-Za-z0-9+/_.=-]+)")
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_KEY = r"(?<![0-9a-f])[0-9a-f]{32,}"
-#: An equals sign belongs to a string only as padding at its end.
-LONG_STRING = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{20,}+"
-               r"(?:={1,6}+(?![A-Za-z0-9+/=]))?+")
+#: Long strings with a digit in either base64 alphabet, the usual and the URL-safe
+#: one. An equals sign belongs to them only as padding at the end.
+LONG_STRINGS = [
+    rf"(?<![A-Za-z0-9{marks}])(?=[A-Za-z{marks}]*+[0-9])[A-Za-z0-9{marks}]{{20,}}+"
+    rf"(?:={{1,6}}+(?![=A-Za-z0-9{marks}]))?+" for marks in ("+/", "_-")]
 #: Symbols of each encoding in their order, and what a string in it looks like.
 ENCODINGS = {
     "0123456789abcdef": r"^(?=.*[a-f])(?=.*[0-9])[0-9a-f]+$",
     "0123456789ABCDEF": r"^(?=.*[A-F])(?=.*[0-9])[0-9A-F]+$",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ": r"^(?=.*[A-Z])(?=.*[0-9])[0-9A-Z]+$",
+    "0123456789abcdefghijklmnopqrstuvwxyz": r"^(?=.*[a-z])(?=.*[0-9])[0-9a-z]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/":
         r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9+/]+$",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_":
+        r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9_-]+$",
 }
 FALSE_REJECTIONS = 0.05
 LENGTH_STEP, LONGEST_STEP = 16, 8
@@ -99,6 +104,13 @@ def rejection_levels(tested: DataFrame, rate: float = FALSE_REJECTIONS) -> dict[
     return levels
 
 
+def _outermost(spans: Column) -> Column:
+    """The spans that lie in no other, each once."""
+    spans = F.array_distinct(spans)
+    return F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o["start"] <= s["start"]) & (
+        s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])))
+
+
 def find_secrets(docs: DataFrame, keep: str = "*") -> DataFrame:
     """``row`` (the ``keep`` columns of ``docs`` as a struct), ``known`` and
     ``random`` (arrays of spans) for every row.
@@ -106,8 +118,8 @@ def find_secrets(docs: DataFrame, keep: str = "*") -> DataFrame:
     Known forms are an assigned password, secret, token or API key of 8 or
     more characters (``assign``), an access key id of 16 or more (``access``)
     and 32 or more hexadecimal digits (``hex``). Random strings that overlap
-    a known form are left out. A null text counts as empty and has no spans;
-    an empty table gives an empty result.
+    a known form or lie in a longer random string are left out. A null text
+    counts as empty and has no spans; an empty table gives an empty result.
     """
     text = whole_text()
     rows = docs.select(F.struct(keep).alias("row"), "text")
@@ -116,7 +128,7 @@ def find_secrets(docs: DataFrame, keep: str = "*") -> DataFrame:
     known = F.concat(assigned, find_spans(text, ACCESS_KEY, "access", 1),
                      find_spans(text, HEX_KEY, "hex", 2))
     long_strings = F.transform(
-        find_spans(text, LONG_STRING, "random", 3),
+        F.array_distinct(F.concat(*[find_spans(text, p, "random", 3) for p in LONG_STRINGS])),
         lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind", "found")],
                            randomness(s["found"]).alias("p")))
     scanned = stored(rows.select("row", known.alias("known"), long_strings.alias("tested"))
@@ -126,7 +138,7 @@ def find_secrets(docs: DataFrame, keep: str = "*") -> DataFrame:
     random = F.transform(
         F.filter("tested", lambda s: s["p"] > F.get(levels_by_size, _length_class(s["start"], s["end"]))),
         lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind", "found")]))
-    return scanned.select("row", "known", apart_from(random, F.col("known")).alias("random"))
+    return scanned.select("row", "known", _outermost(apart_from(random, F.col("known"))).alias("random"))
 
 
 def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
