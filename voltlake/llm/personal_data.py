@@ -2,16 +2,19 @@
 
 E-mail and IP addresses, card and phone numbers have known forms. They are the
 seeds of a search for others: the word before an identifier is a pattern, and
-patterns and identifiers rate each other in turn. What follows a pattern that
-nearly always introduces personal data is personal data too.
+what follows a pattern that nearly always introduces personal data is personal
+data too. Identifiers found so are seeds for further patterns, until there are
+no new ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm.spans import find_spans, listed
+from voltlake.llm.spans import SPAN, apart_from, find_spans, listed, whole_text
 from voltlake.llm.storage import stored
 
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@"
@@ -20,12 +23,18 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 IP_PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A word, and after it another with a digit or an at sign.
-IN_CONTEXT = r"(?<!\S)\S++\x20++[^\s0-9@]*+[0-9@]\S*+"
-
+#: Share of the different words after a pattern that are identifiers, and what
+#: that share is at least with 95% confidence.
 LEAST_SCORE = 0.9
-LEAST_IDENTIFIERS = 20
-TURNS = 3
+LEAST_BOUND = 0.7
+Z = 1.645
+#: A word that follows learnt patterns in a smaller share of its places is an
+#: ordinary word, such as "and", not an identifier.
+LEAST_SHARE = 0.1
+CLOSING = ".,;:!?)]\"'"
+#: Added to a pattern that holds only for words with a digit or an at sign: "the"
+#: may introduce any word, but few of this form other than personal data.
+MARKED = " #"
 
 
 def _digits(span: Column) -> Column:
@@ -43,42 +52,91 @@ def known_forms(text: Column) -> Column:
     return F.concat(find_spans(text, EMAIL, "email", 0), ip, card, phone)
 
 
-def _in_context(text: Column, known: Column) -> Column:
-    """Candidates: the word before (``pattern``), a hash of the identifier,
-    its place, and whether it touches a known form."""
-    def candidate(s: Column) -> Column:
-        pattern = F.lower(F.regexp_extract(s["found"], r"^\S+", 0))
-        value = F.regexp_extract(s["found"], r"\S+$", 0)
-        value = F.regexp_replace(value, r"[.,;:!?)\]\"']+$", "")
-        start = s["end"] - F.length(F.regexp_extract(s["found"], r"\S+$", 0))
-        end = start + F.length(value)
-        seed = F.exists(known, lambda k: (k["start"] < end) & (start < k["end"]))
-        return F.struct(pattern.alias("pattern"), F.xxhash64(value).alias("value"),
-                        start.alias("start"), end.alias("end"), seed.alias("seed"))
-
-    return F.transform(find_spans(text, IN_CONTEXT, "context", 4), candidate)
-
-
-def score_patterns(links: DataFrame, turns: int = TURNS) -> DataFrame:
-    """``pattern``, ``score`` and ``values`` from ``pattern``, ``value``, ``seed``.
-
-    A seed has score 1. Any other identifier starts at 0 and then takes the
-    mean score of its patterns; a pattern has the mean score of its
-    identifiers, with one unknown identifier more, so that rare patterns stay
-    low. Each takes part once for every pair, however often the pair occurs.
+def _patterns(before: Column, word: Column) -> Column:
+    """The patterns that a word after ``before`` follows."""
+    return F.when(word.rlike("[0-9@]"), F.array(before, F.concat(before, F.lit(MARKED)))).otherwise(F.array(before))
+
+
+def _words_in_context(text: Column, wanted: Callable[[Column, Column, Column, Column], Column]) -> Column:
+    """``patterns`` (by the word before, in lower case), ``value`` (a hash), ``start``
+    and ``end`` of every word for which ``wanted`` of these four is true."""
+    found = "array<struct<patterns:array<string>,value:bigint,start:int,end:int>>"
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(found).alias("found"))
+
+    def step(state: Column, piece: Column) -> Column:
+        word = F.regexp_replace(piece, r"\s+$", "")
+        bare = F.rtrim(word, F.lit(CLOSING))
+        value, start, end = F.xxhash64(bare), state["at"], state["at"] + F.length(bare)
+        hit = (state["before"] != "") & (bare != "") & wanted(
+            _patterns(state["before"], bare), value, start, end)
+        item = F.struct(_patterns(state["before"], bare).alias("patterns"), value.alias("value"),
+                        start.alias("start"), end.alias("end"))
+        return F.struct((state["at"] + F.length(piece)).alias("at"), F.lower(word).alias("before"),
+                        F.when(hit, F.array_append(state["found"], item)).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(F.split(text, r"(?<=\s)(?=\S)"), begin, step, lambda state: state["found"])
+
+
+def _word_pairs(docs: DataFrame) -> DataFrame:
+    """Each ``pattern`` and the ``value`` of every word that has one before it."""
+    words = docs.select(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ").alias("w")).where("size(w) > 1")
+    pairs = words.select(F.explode(F.arrays_zip(
+        F.slice("w", 1, F.size("w") - 1).alias("a"), F.slice("w", 2, F.size("w") - 1).alias("b"))).alias("p"))
+    bare = F.rtrim(F.col("p.b"), F.lit(CLOSING))
+    return pairs.where(bare != "").select(
+        F.explode(_patterns(F.lower("p.a"), bare)).alias("pattern"), F.xxhash64(bare).alias("value"))
+
+
+def _least_share(hits: Column, n: Column) -> Column:
+    """Lower end of Wilson's confidence interval of ``hits / n``."""
+    p, z2 = hits / n, Z * Z
+    return (p + z2 / (2 * n) - Z * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n))) / (1 + z2 / n)
+
+
+def _rated(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The different ``pattern`` and ``value`` of all patterns that introduce
+    personal data nearly always, and whether the value is a ``seed``."""
+    hits = stored(seeds.groupBy("pattern").agg(F.count(F.lit(1)).alias("hits"))
+                  .where(_least_share(F.col("hits"), F.col("hits")) >= LEAST_BOUND))
+    # Common words have far too many different followers; a sketch tells without listing them.
+    few = stored(pairs.join(hits, "pattern").groupBy("pattern", "hits")
+                 .agg(F.approx_count_distinct("value").alias("n"))
+                 .where(F.col("hits") >= LEAST_SCORE / 2 * F.col("n")).select("pattern"))
+    links = stored(pairs.join(few, "pattern").distinct()
+                   .join(seeds.withColumn("seed", F.lit(True)), ["pattern", "value"], "left"))
+    good = (links.groupBy("pattern").agg(F.count("seed").alias("hits"), F.count(F.lit(1)).alias("n"))
+            .where((F.col("hits") >= LEAST_SCORE * F.col("n"))
+                   & (_least_share(F.col("hits"), F.col("n")) >= LEAST_BOUND)))
+    return stored(links.join(good.select("pattern"), "pattern"))
+
+
+def learn_contexts(docs: DataFrame, known: DataFrame) -> tuple[list[str], list[int]]:
+    """The patterns that introduce personal data, and hashes of the ordinary
+    words that also follow them.
+
+    ``known`` has the ``pattern`` and ``value`` of identifiers of known forms.
+    What the patterns introduce joins them, wherever it stands, and the search
+    is repeated until it finds no new pattern.
     """
-    links = stored(links.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")))
-    scored = links.withColumn("value_score", F.col("seed"))
-    for turn in range(turns):
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum("value_score") / (F.count(F.lit(1)) + 1)).alias("score"),
-            F.count(F.lit(1)).alias("values"))
-        if turn == turns - 1:
-            return patterns
-        rated = (links.join(patterns, "pattern").groupBy("value")
-                 .agg(F.greatest(F.max("seed"), F.avg("score")).alias("value_score")))
-        scored = links.join(rated, "value")
-    return scored
+    known = stored(known.distinct())
+    pairs, seeds, patterns, ordinary = _word_pairs(docs), known, [], []
+    while True:
+        rated = _rated(pairs, seeds)
+        good = stored(rated.select("pattern").distinct())
+        names = [r["pattern"] for r in good.collect()]
+        if len(names) <= len(patterns):
+            return patterns, ordinary
+        patterns = names
+        others = stored(rated.join(known, ["pattern", "value"], "left_anti").select("value").distinct())
+        if others.isEmpty():
+            return patterns, ordinary
+        places = stored(pairs.join(others, "value").groupBy("pattern", "value").count()
+                        .join(good.withColumn("good", F.lit(True)), "pattern", "left"))
+        shares = stored(places.groupBy("value").agg(
+            (F.sum(F.when(F.col("good"), F.col("count")).otherwise(0)) / F.sum("count")).alias("share")))
+        ordinary = [r["value"] for r in shares.where(F.col("share") < LEAST_SHARE).collect()]
+        found = places.join(shares.where(F.col("share") >= LEAST_SHARE), "value")
+        seeds = stored(known.unionByName(found.select("pattern", "value")).distinct())
 
 
 def find_personal_data(docs: DataFrame, keep: str = "*") -> DataFrame:
@@ -86,25 +144,25 @@ def find_personal_data(docs: DataFrame, keep: str = "*") -> DataFrame:
     ``discovered`` (arrays of spans) for every row.
 
     A null text counts as empty and has no spans; an empty table gives an
-    empty result. Repeated rows are searched each.
+    empty result. Repeated rows are searched each. ``docs`` is read several times.
     """
-    # No pattern matches a text without any digit or at sign.
-    text = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
-    scanned = stored(docs.select(F.struct(keep).alias("row"), text.alias("text"),
-                                 F.monotonically_increasing_id().alias("at"))
-                     .withColumn("known", known_forms(F.col("text")))
-                     .select("row", "at", "known",
-                             _in_context(F.col("text"), F.col("known")).alias("near")))
-    near = scanned.select("at", F.explode("near").alias("c")).select("at", "c.*")
-    patterns = (score_patterns(near.select("pattern", "value", "seed"))
-                .where((F.col("score") >= LEAST_SCORE) & (F.col("values") >= LEAST_IDENTIFIERS)))
-    found = (near.where("not seed").join(patterns.select("pattern"), "pattern")
-             .select("at", F.struct("start", F.lit(4).alias("rank"), "end",
-                                    F.lit("context").alias("kind"), F.lit("").alias("found")).alias("span"))
-             .groupBy("at").agg(F.collect_list("span").alias("discovered")))
-    none = F.filter("known", lambda s: F.lit(False))
-    return (scanned.drop("near").join(found, "at", "left")
-            .select("row", "known", F.coalesce("discovered", none).alias("discovered")))
+    text = whole_text()
+    # No known form matches a text without any digit or at sign.
+    forms = known_forms(F.when(text.rlike("[0-9@]"), text).otherwise(""))
+    seeds = (docs.select(text.alias("text"), forms.alias("known")).where(F.size("known") > 0)
+             .select(F.explode(_words_in_context(F.col("text"), lambda patterns, value, start, end: F.exists(
+                 "known", lambda k: (start <= k["start"]) & (k["start"] < end)))).alias("c"))
+             .select(F.explode("c.patterns").alias("pattern"), "c.value"))
+    patterns, ordinary = learn_contexts(docs, seeds)
+    discovered = F.array().cast(f"array<{SPAN}>")
+    if patterns:
+        hits = _words_in_context(F.col("text"), lambda found, value, start, end:
+                                 F.exists(found, lambda p: p.isin(patterns)) & ~value.isin(ordinary))
+        discovered = apart_from(F.transform(hits, lambda s: F.struct(
+            s["start"].alias("start"), F.lit(4).alias("rank"), s["end"].alias("end"),
+            F.lit("context").alias("kind"), F.lit("").alias("found"))), F.col("known"))
+    return stored(docs.select(F.struct(keep).alias("row"), text.alias("text"), forms.alias("known"))
+                  .select("row", "known", discovered.alias("discovered")))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
