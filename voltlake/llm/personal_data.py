@@ -57,18 +57,19 @@ def _patterns(before: Column, word: Column) -> Column:
     return F.when(word.rlike("[0-9@]"), F.array(before, F.concat(before, F.lit(MARKED)))).otherwise(F.array(before))
 
 
-def _words_in_context(text: Column, wanted: Callable[[Column, Column, Column, Column], Column]) -> Column:
+def _words_in_context(text: Column, wanted: Callable[..., Column]) -> Column:
     """``patterns`` (by the word before, in lower case), ``value`` (a hash), ``start``
-    and ``end`` of every word for which ``wanted`` of these four is true."""
+    and ``end`` of every word for which ``wanted`` is true, given the word before,
+    the word, and its two ends."""
     found = "array<struct<patterns:array<string>,value:bigint,start:int,end:int>>"
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(found).alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
-        word = F.regexp_replace(piece, r"\s+$", "")
+        word = F.rtrim(piece, F.lit(" \t\n\v\f\r"))
         bare = F.rtrim(word, F.lit(CLOSING))
         value, start, end = F.xxhash64(bare), state["at"], state["at"] + F.length(bare)
         hit = (state["before"] != "") & (bare != "") & wanted(
-            _patterns(state["before"], bare), value, start, end)
+            state["before"], bare, start, end)
         item = F.struct(_patterns(state["before"], bare).alias("patterns"), value.alias("value"),
                         start.alias("start"), end.alias("end"))
         return F.struct((state["at"] + F.length(piece)).alias("at"), F.lower(word).alias("before"),
@@ -150,14 +151,16 @@ def find_personal_data(docs: DataFrame, keep: str = "*") -> DataFrame:
     # No known form matches a text without any digit or at sign.
     forms = known_forms(F.when(text.rlike("[0-9@]"), text).otherwise(""))
     seeds = (docs.select(text.alias("text"), forms.alias("known")).where(F.size("known") > 0)
-             .select(F.explode(_words_in_context(F.col("text"), lambda patterns, value, start, end: F.exists(
+             .select(F.explode(_words_in_context(F.col("text"), lambda before, word, start, end: F.exists(
                  "known", lambda k: (start <= k["start"]) & (k["start"] < end)))).alias("c"))
              .select(F.explode("c.patterns").alias("pattern"), "c.value"))
     patterns, ordinary = learn_contexts(docs, seeds)
     discovered = F.array().cast(f"array<{SPAN}>")
     if patterns:
-        hits = _words_in_context(F.col("text"), lambda found, value, start, end:
-                                 F.exists(found, lambda p: p.isin(patterns)) & ~value.isin(ordinary))
+        marked = [p.removesuffix(MARKED) for p in patterns if p.endswith(MARKED)]
+        plain = [p for p in patterns if not p.endswith(MARKED)]
+        hits = _words_in_context(F.col("text"), lambda before, word, start, end: (
+            before.isin(plain) | (before.isin(marked) & word.rlike("[0-9@]"))) & ~F.xxhash64(word).isin(ordinary))
         discovered = apart_from(F.transform(hits, lambda s: F.struct(
             s["start"].alias("start"), F.lit(4).alias("rank"), s["end"].alias("end"),
             F.lit("context").alias("kind"), F.lit("").alias("found"))), F.col("known"))
