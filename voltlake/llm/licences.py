@@ -28,10 +28,16 @@ TEMPLATES = {
            "permitted provided that the following conditions are met",
     "cc-by-nc": "[licensed] under [a] cc by nc [sa|nd] [{2}]",
     "cc-by-sa": "[licensed] under [a] cc by sa [{2}]",
-    "cc-by": "licensed under a creative commons attribution {3} license",
     "gpl": "under the [terms of the] gnu [affero|lesser] general public license [version {1}]",
     "reserved": "copyright [c] {8} all rights reserved",
 }
+_SA, _NC = "share|sharealike [alike]", "non|noncommercial [commercial]"
+_ND = "no|noderivatives|noderivs [derivatives|derivative|derivs] [works]"
+#: Creative Commons licences by their names, with version and country.
+TERMS = {"cc-by": "", "cc-by-sa": _SA, "cc-by-nc": _NC, "cc-by-nd": _ND,
+         "cc-by-nc-sa": f"{_NC} {_SA}", "cc-by-nc-nd": f"{_NC} {_ND}"}
+NAMED = {label: f"licensed under a|the creative commons attribution {terms} [1|2|3|4 0|1|5 [{{2}}]] "
+                "[international|unported|generic] license" for label, terms in TERMS.items()}
 # Bytes below 0x80 that are no digit and no lower-case letter part words.
 _PARTS = bytes(c if c >= 0x80 or chr(c).isdigit() or "a" <= chr(c) <= "z" else 0x20
                for c in range(256))
@@ -65,7 +71,8 @@ def _mandatory(template: str) -> bytes:
     return (" " + " ".join(max(runs, key=lambda run: len(" ".join(run)))) + " ").encode()
 
 
-_AUTOMATA = {label: (_mandatory(t), compile_template(t)) for label, t in TEMPLATES.items()}
+_AUTOMATA = [(label, _mandatory(t), compile_template(t))
+             for label, t in [*TEMPLATES.items(), *NAMED.items()]]
 
 
 def scan(text: str | None) -> tuple[int, list[tuple[int, str]], list[str]]:
@@ -82,7 +89,7 @@ def scan(text: str | None) -> tuple[int, list[tuple[int, str]], list[str]]:
             before = at
             places.append((word, label))
             at = line.find(wanted, at + 1)
-    labels = [label for label, (run, automaton) in _AUTOMATA.items()
+    labels = [label for label, run, automaton in _AUTOMATA
               if run in line and automaton.search(line)]
     return len(words), sorted(places), labels
 
