@@ -197,8 +197,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 def known_language_only(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, with all columns. The
-    model learns from the rows that have a ``lang``."""
+    model learns from the rows that have a ``lang``. If there are none, all rows
+    whose text has a letter stay."""
     model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (identify_languages(docs, model)
             .where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
             .select("row.*"))
