@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.operators.quantiles import exact_percentiles
 from voltlake.operators.sampling import rank_mod_split
 
 
@@ -26,8 +27,8 @@ def vehicle_split(df: DataFrame, key: str, test_mod: int = 4,
 def fit_scaler(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact medians (0 for an all-null column), then mean and population
     std after imputation (std 0 read as 1), all from training rows."""
-    medians = train.agg(*[F.coalesce(F.median(F.col(c).cast("double")), F.lit(0.0))
-                          .alias(f"{c}__median") for c in cols])
+    halves = exact_percentiles(train.select(*[F.col(c).cast("double") for c in cols]), cols, [0.5])
+    medians = halves.select(*[F.coalesce(F.col(c)[0], F.lit(0.0)).alias(f"{c}__median") for c in cols])
     imputed = train.crossJoin(F.broadcast(medians)).select(
         *[F.coalesce(F.col(c).cast("double"), F.col(f"{c}__median")).alias(c) for c in cols])
     moments = imputed.agg(*[F.avg(c).alias(f"{c}__mean") for c in cols],

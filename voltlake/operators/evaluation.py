@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltlake.operators.quantiles import exact_percentiles
+
 EPS = 1e-6
 
 
@@ -38,18 +40,18 @@ def error_analysis(pred: DataFrame) -> DataFrame:
     """Residual bias, spread, extreme and quantile errors per model."""
     res = F.col("y") - F.col("y_hat")
     both = pred.filter(F.col("y").isNotNull() & F.col("y_hat").isNotNull()) \
-        .withColumn("__r", res)
+        .withColumns({"__r": res, "__abs": F.abs(res)})
     r = F.col("__r")
-    qs = F.percentile(r, F.array(*[F.lit(q) for q in (0.1, 0.25, 0.5, 0.75, 0.9)]))
+    ranks = exact_percentiles(both, ["__r", "__abs"], [0.1, 0.25, 0.5, 0.75, 0.9, 0.95], by=["model"])
     agg = both.groupBy("model").agg(
         F.avg(r).alias("mean_residual"), F.stddev_pop(r).alias("std_residual"),
-        F.max(F.abs(r)).alias("max_abs"), F.percentile(F.abs(r), F.lit(0.95)).alias("p95_abs"),
-        F.avg(F.when(F.abs(r) <= 0.05 * F.abs(F.col("y")), 1.0).otherwise(0.0))
-        .alias("within_5pct"), qs.alias("__q"))
-    return agg.select("model", "mean_residual", "std_residual", "max_abs", "p95_abs",
-                      "within_5pct",
-                      *[F.col("__q")[i].alias(n) for i, n in
-                        enumerate(("q10", "q25", "q50", "q75", "q90"))])
+        F.max("__abs").alias("max_abs"),
+        F.avg(F.when(F.col("__abs") <= 0.05 * F.abs(F.col("y")), 1.0).otherwise(0.0))
+        .alias("within_5pct"))
+    return agg.join(ranks, "model").select(
+        "model", "mean_residual", "std_residual", "max_abs", F.col("__abs")[5].alias("p95_abs"),
+        "within_5pct",
+        *[F.col("__r")[i].alias(n) for i, n in enumerate(("q10", "q25", "q50", "q75", "q90"))])
 
 
 def percent_error(y: Column, y_hat: Column) -> Column:
@@ -95,9 +97,11 @@ def error_by_range(pred: DataFrame, edges: Sequence[float] = RANGE_EDGES,
     spark = pred.sparkSession
     all_bins = spark.createDataFrame([(lbl, i) for i, lbl in enumerate(labels)],
                                      "bin string, __order int")
-    per_bin = (both.filter(F.col("bin").isNotNull()).groupBy("bin")
-               .agg(F.count(F.lit(1)).alias("count"), F.avg("__pe").alias("mean_pe"),
-                    F.median("__pe").alias("median_pe")))
+    known = both.filter(F.col("bin").isNotNull())
+    medians = exact_percentiles(known, ["__pe"], [0.5], by=["bin"]).select(
+        "bin", F.col("__pe")[0].alias("median_pe"))
+    per_bin = (known.groupBy("bin").agg(F.count(F.lit(1)).alias("count"), F.avg("__pe").alias("mean_pe"))
+               .join(medians, "bin"))
     binned = (all_bins.join(per_bin, "bin", "left")
               .select("bin", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                       "mean_pe", "median_pe", F.lit(None).cast("double").alias("rmse"),

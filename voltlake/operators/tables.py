@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions import clip
+from voltlake.operators.quantiles import exact_percentiles
 
 
 def keep_one_per_key(df: DataFrame, keys: Sequence[str],
@@ -74,14 +75,10 @@ def quartile_bounds(df: DataFrame, cols: Sequence[str], k: float = 1.5,
     values; ``approx`` uses Spark's quantile sketch, whose rank error is
     1/accuracy and whose memory does not grow with distinct values.
     """
-    aggs = []
-    for c in cols:
-        if method == "exact":
-            q = F.expr(f"percentile(`{c}`, array(0.25D, 0.75D))")
-        else:
-            q = F.percentile_approx(F.col(c), [0.25, 0.75], accuracy)
-        aggs.append(q.alias(c))
-    quart = df.agg(*aggs)
+    if method == "exact":
+        quart = exact_percentiles(df, cols, [0.25, 0.75])
+    else:
+        quart = df.agg(*[F.percentile_approx(c, [0.25, 0.75], accuracy).alias(c) for c in cols])
     out = []
     for c in cols:
         q1, q3 = F.col(c)[0], F.col(c)[1]
@@ -107,14 +104,14 @@ def capping_report(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFr
     Values that lie on their bound are not counted. A column without values
     keeps its row, with counts 0.
     """
-    fitted = df.agg(*[F.struct(
-        F.count(c).alias("values"), F.avg(c).alias("mean"),
-        F.expr(f"percentile(`{c}`, array(0.25D, 0.75D))").alias("quartiles")).alias(f"{c}__fit")
-        for c in cols])
+    quartiles = exact_percentiles(df, cols, [0.25, 0.75]).withColumnsRenamed(
+        {c: f"{c}__quartiles" for c in cols})
+    fitted = df.agg(*[F.struct(F.count(c).alias("values"), F.avg(c).alias("mean"))
+                      .alias(f"{c}__fit") for c in cols]).crossJoin(quartiles)
 
     def row(c: str) -> Column:
         fit = F.col(f"{c}__fit")
-        q1, q3 = fit["quartiles"][0], fit["quartiles"][1]
+        q1, q3 = F.col(f"{c}__quartiles")[0], F.col(f"{c}__quartiles")[1]
         low, high = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
 
         def slack(bound: Column) -> Column:

@@ -45,7 +45,7 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Residual distribution of the naive SOH predictors."""
-    return evaluation.error_analysis(soh_stand_in_predictions(spark, base_dir))
+    return evaluation.error_analysis(cut_lineage(soh_stand_in_predictions(spark, base_dir)))
 
 
 def accuracy_bands(spark: SparkSession, base_dir: str) -> DataFrame:

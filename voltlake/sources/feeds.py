@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import csv
 import os
+import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from voltlake.session import cut_lineage, stage_path
 from voltlake.sources.schemas import FEED_SCHEMAS
 
 
@@ -46,19 +48,76 @@ def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_json_feed(spark: SparkSession, path: str, feed: str,
-                   multiline: bool = True) -> DataFrame:
-    """Read a JSON export (array or JSON Lines) of a telemetry or charge feed.
+def read_json_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read a telemetry or charge feed exported with one JSON record a line.
 
     Keys outside the schema are dropped at the scan; ``$oid``/``$date``
     objects land as structs and are flattened by the cleaning operators.
-    JSON Lines files split across tasks; a single JSON array cannot, so large
-    exports should be landed once as Parquet.
     """
-    return (spark.read.schema(FEED_SCHEMAS[feed])
-            .option("multiLine", multiline)
-            .option("mode", "PERMISSIVE")
-            .json(path))
+    return spark.read.schema(FEED_SCHEMAS[feed]).option("mode", "PERMISSIVE").json(path)
+
+
+def _earlier(pieces: DataFrame, value: str, total: str) -> DataFrame:
+    """Add ``total``, the sum of ``value`` over all earlier pieces of the file: over
+    those of the same block, and over the blocks before it."""
+    block = Window.partitionBy("file", "block").orderBy("piece")
+    blocks = Window.partitionBy("file").orderBy("block")
+    before = (Window.unboundedPreceding, -1)
+    starts = pieces.groupBy("file", "block").agg(F.sum(value).alias("__own")).select(
+        "file", "block", F.coalesce(F.sum("__own").over(blocks.rowsBetween(*before)), F.lit(0)).alias("__start"))
+    return (pieces.withColumn("__inside", F.coalesce(F.sum(value).over(block.rowsBetween(*before)), F.lit(0)))
+            .join(starts, ["file", "block"])
+            .withColumn(total, F.col("__inside") + F.col("__start")).drop("__inside", "__start"))
+
+
+def split_json_array(spark: SparkSession, path: str) -> DataFrame:
+    """The objects of files that are one JSON array each, as ``file`` and ``record``
+    (JSON text), in no order. Other values in the array are left out.
+
+    Tasks read the blocks of a file side by side, cut at every closing brace. How
+    many quotes stand before a piece tells whether it begins inside a string, and
+    how many braces are open there tells which record it belongs to. Both are sums
+    over earlier pieces, so no task reads more than some blocks.
+    """
+    plain = F.regexp_replace("value", r"(?s)\\.", "")  # without escaped characters
+
+    def braces(text: Column) -> Column:
+        outside = F.regexp_replace(F.regexp_replace(text, r'"[^"]*"', ""), r'"[^"]*$', "")
+        return F.length(F.regexp_replace(outside, r"[^{]+", "")).cast("long")
+
+    stage = stage_path(spark, f"json-{uuid.uuid4().hex}")
+    (spark.read.option("lineSep", "}").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("piece"), "value",
+        F.length(F.regexp_replace(plain, r'[^"]+', "")).cast("long").alias("quotes"),
+        braces(plain).alias("open_outside"),
+        braces(F.regexp_replace(plain, r'^[^"]*("|$)', "")).alias("open_inside"))
+     .write.parquet(stage))
+    pieces = spark.read.parquet(stage)
+    quoted = _earlier(pieces.drop("value"), "quotes", "quotes_before")
+    begun = F.col("quotes_before") % 2 == 1
+    closes = (F.col("quotes_before") + F.col("quotes")) % 2 == 0
+    opened = F.when(begun, F.col("open_inside")).otherwise(F.col("open_outside")) - closes.cast("long")
+    nested = _earlier(quoted.select("file", "block", "piece", closes.alias("closes"), opened.alias("opened")),
+                      "opened", "open_before")
+    ends = F.col("closes") & (F.col("open_before") + F.col("opened") == 0)
+    numbered = _earlier(cut_lineage(nested.select("file", "block", "piece", ends.cast("long").alias("ends"))),
+                        "ends", "record")
+    parts = F.array_sort(F.collect_list(F.struct("piece", "value")))
+    text = F.concat(F.array_join(F.transform(parts, lambda part: part["value"]), "}"), F.lit("}"))
+    return (pieces.select("piece", "value").join(numbered.select("file", "piece", "record", "ends"), "piece")
+            .groupBy("file", "record").agg(text.alias("text"), F.max("ends").alias("ends")).where("ends = 1")
+            .select("file", F.regexp_replace("text", r"^[^{]*", "").alias("record")))
+
+
+def read_json_array(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read a telemetry or charge feed exported as one JSON array, however large.
+
+    One row per record; keys may come in any order, those that a record lacks or
+    that are null are null, and keys outside the schema are left out.
+    """
+    records = split_json_array(spark, path)
+    return records.select(F.from_json("record", FEED_SCHEMAS[feed]).alias("r")).select("r.*")
 
 
 def read_report_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
