@@ -72,8 +72,9 @@ def valid_packets(packets: DataFrame) -> DataFrame:
     return validate_packets(packets).filter("is_valid").drop("is_valid", "reasons")
 
 
-def thermal_assessment(valid: DataFrame) -> DataFrame:
-    """Critical or safe by the fixed thermal rule, with hotspot and scores.
+def thermal_assessment(valid: DataFrame, p_critical: str | None = None) -> DataFrame:
+    """Critical or safe, with hotspot and scores: by the fixed thermal rule, or at
+    a probability of 0.5 if a model has written one to column ``p_critical``.
 
     Missing controller and motor temperatures are estimated as battery
     temperature + 8 and + 15.
@@ -84,7 +85,11 @@ def thermal_assessment(valid: DataFrame) -> DataFrame:
     vbv = F.col("voltage")
     soc = F.col("soc")
     cells = (soc < 10) & (vbv < 48)
-    critical = F.coalesce((vbt >= 48) | (vmt >= 90) | (vct >= 70) | cells, F.lit(False))
+    if p_critical:
+        critical, p = F.col(p_critical) >= 0.5, F.col(p_critical)
+    else:
+        critical = F.coalesce((vbt >= 48) | (vmt >= 90) | (vct >= 70) | cells, F.lit(False))
+        p = F.when(critical, 0.98).otherwise(0.02)
     hotspot = (F.when(vbt >= 50, "pack").when(vmt >= 85, "motor")
                .when(vct >= 68, "inverter").when(cells, "cells")
                .when(critical, "drivetrain").otherwise("nominal"))
@@ -95,7 +100,7 @@ def thermal_assessment(valid: DataFrame) -> DataFrame:
     return valid.select(
         "packet_id", "vehicle_id", "timestamp",
         critical.alias("is_critical"),
-        F.when(critical, 0.98).otherwise(0.02).alias("p_critical"),
+        p.alias("p_critical"),
         hotspot.alias("hotspot"),
         score(vbt / 60.0 * 0.35, 0.6).alias("c_vbt"),
         score(vmt / 110.0 * 0.25, 0.5).alias("c_vmt"),

@@ -26,7 +26,8 @@ def thermal_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
 def diagnose_packets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Composite health score and mode per valid packet."""
     thermal = packets.thermal_assessment(_valid(spark, base_dir))
-    return scoring.diagnose(thermal, inputs.registry(spark, base_dir)).drop("hotspot")
+    return scoring.diagnose(thermal, inputs.registry(spark, base_dir)).drop(
+        "p_critical", "hotspot")
 
 
 def diagnosis_totals(diagnosis: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ and sequence SOH models, kernel regression, blending and model audits."""
 from __future__ import annotations
 
 import math
+import os
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from voltlake.modeling import attribution, isolation, prep, regressors
 from voltlake.operators import chunked, evaluation, features, sampling, scoring
+from voltlake.operators.packets import thermal_assessment, valid_packets
 from voltlake.plans import analysis
 from voltlake.plans import features as feature_plans
 from voltlake.plans import inputs
@@ -28,11 +32,10 @@ from voltlake.session import cut_lineage
 FAULT_FEATURES = ["soc", "battery_voltage", "battery_temp", "speed"]
 
 
-def train_fault_classifier(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Critical-versus-benign alert classifiers on balanced, stratified rows."""
-    lab = analysis.labelled_alerts(spark, base_dir)
-    for c in FAULT_FEATURES:
-        lab = lab.filter(F.col(c).isNotNull())
+def balanced_alerts(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Labelled alerts with all features, as many benign as critical ones, and the
+    ``split`` that holds out a fifth of each class."""
+    lab = analysis.labelled_alerts(spark, base_dir).dropna(subset=FAULT_FEATURES)
     key = ["vehicle_no", "timestamp", "alert_type", "soc", "battery_voltage", "battery_temp",
            "speed", "source_file"]
     critical = lab.filter(F.col("label") == 1)
@@ -44,38 +47,97 @@ def train_fault_classifier(spark: SparkSession, base_dir: str, seed: int = 42) -
     per_class = indexed.groupBy("label").agg(F.min("position").alias("__start"),
                                               F.count(F.lit(1)).alias("__n"))
     test = (F.col("position") - F.col("__start")) < F.round(F.col("__n") * 0.2, 0)
-    split = cut_lineage(indexed.join(F.broadcast(per_class), "label")
-                        .withColumn("split", F.when(test, "test").otherwise("train"))
-                        .drop("position", "__start", "__n", "__h"))
-    train = split.filter(F.col("split") == "train")
-    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-    total = sum(counts.values())
-    weight = F.when(F.col("label") == 1, total / (2.0 * max(counts.get(1, 1), 1))) \
-        .otherwise(total / (2.0 * max(counts.get(0, 1), 1)))
-    stats = prep.fit_scaler(train, FAULT_FEATURES)
-    tr = prep.prepare(train, stats, FAULT_FEATURES).withColumn("w", weight) \
-        .withColumn("label_d", F.col("label").cast("double"))
-    te = prep.prepare(split.filter(F.col("split") == "test"), stats, FAULT_FEATURES)
+    return cut_lineage(indexed.join(F.broadcast(per_class), "label")
+                       .withColumn("split", F.when(test, "test").otherwise("train"))
+                       .drop("position", "__start", "__n", "__h"))
+
+
+def fault_learners(seed: int = 42) -> dict:
     common = dict(featuresCol="features", labelCol="label_d", weightCol="w")
-    learners = {
+    return {
         "random_forest": RandomForestClassifier(numTrees=200, maxDepth=15,
                                                 minInstancesPerNode=2, seed=seed, **common),
         "logistic_regression": LogisticRegression(maxIter=200, **common),
         "decision_tree": DecisionTreeClassifier(maxDepth=10, seed=seed, **common),
         "linear_svm": LinearSVC(maxIter=200, **common),
     }
-    out = None
-    for name, est in learners.items():
-        scored = est.fit(tr).transform(te)
+
+
+class FaultModel:
+    """A classifier of critical readings with the scaler it was fitted with."""
+
+    def __init__(self, stats: DataFrame, model):
+        self.stats = stats
+        self.model = model
+
+    @classmethod
+    def fit(cls, train: DataFrame, learner, stats: DataFrame | None = None) -> FaultModel:
+        """Fit on alerts with a ``label``; both classes weigh the same."""
+        counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+        half = sum(counts.values()) / 2.0
+        weight = F.when(F.col("label") == 1, half / max(counts.get(1, 1), 1)) \
+            .otherwise(half / max(counts.get(0, 1), 1))
+        stats = cut_lineage(prep.fit_scaler(train, FAULT_FEATURES)) if stats is None else stats
+        ready = prep.prepare(train, stats, FAULT_FEATURES).withColumns(
+            {"w": weight, "label_d": F.col("label").cast("double")})
+        return cls(stats, Pipeline(stages=[learner]).fit(ready))
+
+    def save(self, path: str) -> None:
+        """Write model and scaler to the new folder ``path``."""
+        self.stats.write.parquet(os.path.join(path, "scaler"))
+        self.model.save(os.path.join(path, "model"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FaultModel:
+        return cls(spark.read.parquet(os.path.join(path, "scaler")),
+                   PipelineModel.load(os.path.join(path, "model")))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction`` and, if the model has one, ``probability``."""
+        return self.model.transform(prep.prepare(rows, self.stats, FAULT_FEATURES))
+
+    def assess(self, valid: DataFrame) -> DataFrame:
+        """The thermal assessment of valid packets with the model's probability in
+        place of the fixed rule; a batch and a stream get the same values."""
+        readings = valid.withColumn("battery_voltage", F.col("voltage"))
+        scored = self.predict(readings).withColumn("p_model", vector_to_array("probability")[1])
+        return thermal_assessment(scored, p_critical="p_model")
+
+
+def train_fault_classifier(spark: SparkSession, base_dir: str, seed: int = 42,
+                           out_dir: str | None = None) -> DataFrame:
+    """Critical-versus-benign alert classifiers on balanced, stratified rows.
+
+    With ``out_dir``, a new folder, every classifier is saved below ``models`` and
+    its accuracy, precision, recall and F1 on held-out rows are in ``metrics``.
+    """
+    split = balanced_alerts(spark, base_dir, seed)
+    train, test = (split.filter(F.col("split") == part) for part in ("train", "test"))
+    stats = cut_lineage(prep.fit_scaler(train, FAULT_FEATURES))
+    parts = []
+    for name, learner in fault_learners(seed).items():
+        model = FaultModel.fit(train, learner, stats)
+        if out_dir:
+            model.save(os.path.join(out_dir, "models", name))
         p = (vector_to_array("probability")[1] if name != "linear_svm"
              else F.lit(None).cast("double"))
-        part = scored.select(F.lit(name).alias("model"), "vehicle_no", "timestamp",
-                             "alert_type", "label", F.col("prediction").cast("int")
-                             .alias("prediction"), p.alias("p_critical"))
-        out = part if out is None else out.unionByName(part)
+        parts.append(model.predict(test).select(
+            F.lit(name).alias("model"), "vehicle_no", "timestamp", "alert_type", "label",
+            F.col("prediction").cast("int").alias("prediction"), p.alias("p_critical")))
+    out = reduce(DataFrame.unionByName, parts)
+    if out_dir:
+        out = cut_lineage(out)
+        metrics = [evaluation.classification_metrics(out.filter(F.col("model") == name))
+                   .withColumn("model", F.lit(name)) for name in fault_learners(seed)]
+        reduce(DataFrame.unionByName, metrics).write.parquet(os.path.join(out_dir, "metrics"))
     return out
 
 
+def diagnose_with_model(packets: DataFrame, registry: DataFrame, model: FaultModel) -> DataFrame:
+    """Diagnosis of every valid packet with a trained fault classifier."""
+    return scoring.diagnose(model.assess(valid_packets(packets)), registry)
+
+
 # ------------------------------------------------------------ anomalies
 
 ANOMALY_SIGNALS = ["battery_voltage", "battery_current", "battery_temp", "soc"]

@@ -110,14 +110,18 @@ def split_json_array(spark: SparkSession, path: str) -> DataFrame:
             .select("file", F.regexp_replace("text", r"^[^{]*", "").alias("record")))
 
 
-def read_json_array(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def read_json_array(spark: SparkSession, path: str, feed: str, flat: bool = False) -> DataFrame:
     """Read a telemetry or charge feed exported as one JSON array, however large.
 
     One row per record; keys may come in any order, those that a record lacks or
-    that are null are null, and keys outside the schema are left out.
+    that are null are null, and keys outside the schema are left out. ``flat``
+    gives record id and time as the text inside their objects.
     """
     records = split_json_array(spark, path)
-    return records.select(F.from_json("record", FEED_SCHEMAS[feed]).alias("r")).select("r.*")
+    rows = records.select(F.from_json("record", FEED_SCHEMAS[feed]).alias("r")).select("r.*")
+    if not flat:
+        return rows
+    return rows.withColumns({"_id": F.col("_id.`$oid`"), "dts": F.col("dts.`$date`")})
 
 
 def read_report_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:

@@ -4,7 +4,7 @@ maintenance."""
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +29,10 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def diagnose_stream(stream: DataFrame, registry: DataFrame, out_dir: str, checkpoint: str,
-                    dedupe_delay: str = "2 days"):
-    """Validate, assess and score packets as they arrive.
+                    dedupe_delay: str = "2 days",
+                    assess: Callable[[DataFrame], DataFrame] = packets.thermal_assessment):
+    """Validate, assess and score packets as they arrive. ``assess`` is the thermal
+    rule, or a trained model such as ``FaultModel.assess``.
 
     Packets delivered twice (same ``packet_id``) are dropped by a
     watermark-bounded de-duplication on arrival time; valid packets go to
@@ -43,8 +45,7 @@ def diagnose_stream(stream: DataFrame, registry: DataFrame, out_dir: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = packets.validate_packets(batch)
         valid = checked.filter("is_valid").drop("is_valid", "reasons")
-        thermal = packets.thermal_assessment(valid)
-        diag = scoring.diagnose(thermal, registry)
+        diag = scoring.diagnose(assess(valid), registry)
         _write_batch(diag, os.path.join(out_dir, "diagnosis"), batch_id)
         _write_batch(checked.filter(~F.col("is_valid")), os.path.join(out_dir, "quarantine"),
                      batch_id)
