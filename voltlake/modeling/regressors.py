@@ -112,10 +112,11 @@ def fit_task(train: DataFrame, features: Sequence[str], target: str,
                       target)
 
 
-def side_by_side(work: Callable, items: Sequence) -> list:
-    """Results of ``work`` for each item, run as concurrent Spark jobs."""
-    with ThreadPool(max(1, len(items))) as pool:
-        return pool.map(inheritable_thread_target(SparkSession.active())(work), items)
+def side_by_side(work: Callable, items: Sequence, at_once: int | None = None) -> list:
+    """Results of ``work`` for each item, run as concurrent Spark jobs, at most
+    ``at_once`` at a time."""
+    with ThreadPool(max(1, min(len(items), at_once or len(items)))) as pool:
+        return pool.map(inheritable_thread_target(SparkSession.active())(work), items, chunksize=1)
 
 
 def predict_task(task: FittedTask, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
