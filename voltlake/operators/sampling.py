@@ -20,12 +20,22 @@ def hash_rank(cols: Sequence[Column | str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+def first_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order``, for an ``n`` that may grow with the table:
+    rows are numbered where they are sorted, and none are gathered in one task."""
+    return with_row_index(df, order).where(F.col("position") < n).drop("position")
+
+
 def sample_rows(df: DataFrame, n: int, seed: int, key: Sequence[str]) -> DataFrame:
-    """At most ``n`` distinct rows, each equally likely (a uniform random
-    order by seeded hash, cut at ``n``). The cut is a top-n, which Spark
-    computes per partition before merging, so no task sorts the table."""
-    h = hash_rank(key, seed)
-    return df.withColumn("__h", h).orderBy("__h", *key).limit(n).drop("__h")
+    """At most ``n`` distinct rows, each equally likely: the first ``n`` in a uniform
+    random order by seeded hash. Only rows whose hash is small enough to be among
+    them are sorted."""
+    hashed = df.withColumn("__h", hash_rank(key, seed))
+    share = (n + 6 * n ** 0.5 + 40) / max(df.count(), 1)
+    if share < 1:
+        low = cut_lineage(hashed.where(F.col("__h") < int((share - 0.5) * 2**64)))
+        hashed = low if low.count() >= n else hashed
+    return first_rows(hashed, [F.col("__h"), *map(F.col, key)], n).drop("__h")
 
 
 def sample_evenly(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

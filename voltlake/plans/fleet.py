@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from voltlake.operators import behaviour, fleet, packets, scoring
 from voltlake.plans import inputs
+from voltlake.session import cut_lineage
+from voltlake.sources import snapshots
 
 
 def validate_packets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,10 +76,20 @@ def cold_start_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return fleet.cold_start(inputs.registry(spark, base_dir))
 
 
-def upsert_fleet_registry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The registry after merging the newest valid packet per vehicle."""
+def upsert_fleet_registry(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """The registry after merging the newest valid packet per vehicle.
+
+    With ``table``, a folder of registry versions, the merge is done in place:
+    it starts from the newest version there (at first from the feed folder's
+    registry) and adds one only if packets change anything.
+    """
     latest = fleet.latest_packet_state(_valid(spark, base_dir))
-    return fleet.merge_registry(inputs.registry(spark, base_dir), latest)
+    if table is None:
+        return fleet.merge_registry(inputs.registry(spark, base_dir), latest)
+    before = snapshots.once(spark, table, lambda: inputs.registry(spark, base_dir))
+    merged = cut_lineage(fleet.merge_registry(before, latest))
+    changed = merged.exceptAll(before.select(*merged.columns))
+    return before if changed.isEmpty() else snapshots.replace(merged, table)
 
 
 def resolve_soh_baseline(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -160,9 +160,9 @@ def detect_sensor_anomalies(spark: SparkSession, base_dir: str, trees: int = 100
     nodes = isolation.fit(scaled, ANOMALY_SIGNALS, "record_id", trees=trees, seed=seed)
     scored = cut_lineage(isolation.score(scaled, nodes, ANOMALY_SIGNALS))
     k = math.ceil(contamination * scored.count())
-    top = (scored.orderBy(F.col("score").desc(), F.col("chassis_no").asc_nulls_first(),
-                          F.col("timestamp").asc_nulls_first(), "record_id")
-           .limit(k).select("record_id", F.lit(True).alias("__flag")))
+    order = [F.col("score").desc(), F.col("chassis_no").asc_nulls_first(),
+             F.col("timestamp").asc_nulls_first(), F.col("record_id")]
+    top = sampling.first_rows(scored, order, k).select("record_id", F.lit(True).alias("__flag"))
     return scored.join(top, "record_id", "left").select(
         "chassis_no", "timestamp", "score",
         F.coalesce("__flag", F.lit(False)).alias("is_anomaly"))

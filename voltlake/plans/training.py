@@ -75,8 +75,15 @@ def train_task(spark: SparkSession, base_dir: str, task: str,
     return fitted, pred, spec
 
 
-def _test_predictions(spark, base_dir, task):
-    _, pred, spec = train_task(spark, base_dir, task, score_splits=("test",))
+def _test_predictions(spark, base_dir, task, out_dir):
+    """Predictions for test vehicles; ``out_dir``, a new folder, gets models, scaler
+    and the metrics of both splits."""
+    splits = ("train", "test") if out_dir else ("test",)
+    _, pred, spec = train_task(spark, base_dir, task, out_dir=out_dir, score_splits=splits)
+    if out_dir:
+        evaluation.regression_metrics(pred, by=("model", "split")).write.parquet(
+            os.path.join(out_dir, "metrics"))
+        pred = pred.where("split = 'test'")
     return pred.select(
         "model", *spec["keys"], F.col("y").alias(spec["target"]),
         F.col("y_hat").alias("prediction"))
@@ -96,24 +103,24 @@ def scale_features_train_only(spark: SparkSession, base_dir: str,
             .unpivot(["chassis_no", "timestamp", "split"], names, "feature", "value"))
 
 
-def train_soc_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_soc_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test-vehicle SOC predictions of every regressor."""
-    return _test_predictions(spark, base_dir, "soc")
+    return _test_predictions(spark, base_dir, "soc", out_dir)
 
 
-def train_soh_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_soh_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test-vehicle SOH predictions of every regressor."""
-    return _test_predictions(spark, base_dir, "soh")
+    return _test_predictions(spark, base_dir, "soh", out_dir)
 
 
-def train_rul_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_rul_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test-vehicle remaining-life-proxy predictions of every regressor."""
-    return _test_predictions(spark, base_dir, "rul")
+    return _test_predictions(spark, base_dir, "rul", out_dir)
 
 
-def train_range_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_range_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test-vehicle range-per-charge predictions of every regressor."""
-    return _test_predictions(spark, base_dir, "range")
+    return _test_predictions(spark, base_dir, "range", out_dir)
 
 
 KNN_FEATURES = ["battery_voltage", "battery_temp", "battery_current", "odometer"]
