@@ -10,6 +10,7 @@ it is encoded as a tree of halves (``encode_long``).
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import struct
 from collections.abc import Callable, Iterator
@@ -21,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from voltlake.llm.byte_tokens import encoding_of
 from voltlake.llm.storage import small_batches
 
 CACHED_WORDS = 1_000_000
+CACHED_SPACED_WORDS = 300_000  # these are encoded fast, so memory counts for more
 LONG = 4096  # characters of unsplit text that are encoded in one piece
 SEPARATOR = b"\x00"
 
@@ -185,6 +188,8 @@ class SpacedCoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.encoding, _ = encoding_of(json.loads(tokenizer.to_str())["model"])
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         size = tokenizer.get_vocab_size(with_added_tokens=True)
         self.starts = np.array([(tokenizer.id_to_token(k) or "").startswith("Ġ")
                                 for k in range(size)])
@@ -195,12 +200,14 @@ class SpacedCoder:
         self.unsafe_ascii = [pair for pair in self.unsafe if pair.isascii()]
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        if any(special in text for special in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.encoding.encode_ordinary(text), "<u4")
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode the words of some texts, each after a space, that are not known yet."""
         words = {word for text in texts for word in text if word not in self.ids}
-        if len(self.ids) + len(words) > CACHED_WORDS:
+        if len(self.ids) + len(words) > CACHED_SPACED_WORDS:
             self.ids.clear()
             words = {word for text in texts for word in text}
         if "" in words:

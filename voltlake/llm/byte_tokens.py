@@ -20,18 +20,15 @@ def _letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
-def byte_encoding(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
-    """The encoding in a byte-level ``tokenizers`` file, without its special
-    tokens, and the bytes of every id. Fails if ids are not in merge order,
-    because ``tiktoken`` merges the pair with the smallest id first."""
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+def encoding_of(model: dict, name: str = "model") -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The encoding of a byte-level BPE ``model``, as ``tokenizers`` writes it, without
+    its special tokens, and the bytes of every id. Fails if ids are not in merge
+    order, because ``tiktoken`` merges the pair with the smallest id first."""
     merged = [pair.replace(" ", "") if isinstance(pair, str) else "".join(pair)
               for pair in model["merges"]]
     ids = [model["vocab"][text] for text in merged]
     if any(a >= b for a, b in zip(ids, ids[1:], strict=False)):
-        raise ValueError(f"{path}: token ids are not in the order of the merges")
+        raise ValueError(f"{name}: token ids are not in the order of the merges")
     letter = _letters()
     tokens = {text: bytes(letter[c] for c in text) for text in {*letter, *merged}}
     ranks = {token: model["vocab"][text] for text, token in tokens.items()}
@@ -39,3 +36,10 @@ def byte_encoding(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     for token, k in ranks.items():
         table[k] = token
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), table
+
+
+@lru_cache(maxsize=2)
+def byte_encoding(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """As ``encoding_of``, for the model in a byte-level ``tokenizers`` file."""
+    with open(path, encoding="utf-8") as file:
+        return encoding_of(json.load(file)["model"], path)
