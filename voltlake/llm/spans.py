@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK = 256  # matches that are placed together
 SPAN = "struct<start:int,rank:int,end:int,kind:string,found:string>"
 
 
@@ -19,10 +20,16 @@ def whole_text(column: str = "text") -> Column:
 
 def find_spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """All leftmost non-overlapping matches of a Java pattern that never
-    matches an empty string. The text between the matches tells where they are."""
+    matches an empty string. The text between the matches tells where they are.
+
+    Matches are placed in blocks: appending to an array copies it, so one array
+    for all matches of a text would take a time that grows with their square.
+    """
+    none = F.array().cast(f"array<{SPAN}>")
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)),
+                       lambda found, gap: F.struct(gap.alias("gap"), found.alias("found")))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
@@ -31,10 +38,21 @@ def find_spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
                         F.lit(kind).alias("kind"), pair["found"].alias("found"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)),
-                       lambda found, gap: F.struct(gap.alias("gap"), found.alias("found")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda state: state["spans"])
-                  ).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def place(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0), lambda size, pair: size + pair["gap"] + F.length(pair["found"])))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda at, size: F.array_append(
+            at, F.element_at(at, -1) + size))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda block, at: F.aggregate(
+            block, F.struct(at.alias("at"), none.alias("spans")), add, lambda state: state["spans"])))
+
+    def cut(all_pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(all_pairs), F.lit(BLOCK)),
+                           lambda at: F.slice(all_pairs, at, BLOCK))
+
+    # One-element arrays, so that pairs and blocks are computed once.
+    blocks = F.transform(F.array(pairs), cut)
+    return F.when(text.rlike(pattern), F.transform(blocks, place)[0]).otherwise(none)
 
 
 def listed(spans: Column) -> Column:
