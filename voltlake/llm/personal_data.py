@@ -80,11 +80,11 @@ def _words_in_context(text: Column, wanted: Callable[..., Column]) -> Column:
 
 def _word_pairs(docs: DataFrame) -> DataFrame:
     """Each ``pattern`` and the ``value`` of every word that has one before it."""
-    words = docs.select(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ").alias("w")).where("size(w) > 1")
+    words = docs.select(F.split("text", r"\s+").alias("w")).where("size(w) > 1")
     pairs = words.select(F.explode(F.arrays_zip(
         F.slice("w", 1, F.size("w") - 1).alias("a"), F.slice("w", 2, F.size("w") - 1).alias("b"))).alias("p"))
     bare = F.rtrim(F.col("p.b"), F.lit(CLOSING))
-    return pairs.where(bare != "").select(
+    return pairs.where((F.col("p.a") != "") & (bare != "")).select(
         F.explode(_patterns(F.lower("p.a"), bare)).alias("pattern"), F.xxhash64(bare).alias("value"))
 
 
@@ -145,16 +145,17 @@ def find_personal_data(docs: DataFrame, keep: str = "*") -> DataFrame:
     ``discovered`` (arrays of spans) for every row.
 
     A null text counts as empty and has no spans; an empty table gives an
-    empty result. Repeated rows are searched each. ``docs`` is read several times.
+    empty result. Repeated rows are searched each.
     """
     text = whole_text()
     # No known form matches a text without any digit or at sign.
     forms = known_forms(F.when(text.rlike("[0-9@]"), text).otherwise(""))
-    seeds = (docs.select(text.alias("text"), forms.alias("known")).where(F.size("known") > 0)
+    rows = stored(docs.select(F.struct(keep).alias("row"), text.alias("text"), forms.alias("known")))
+    seeds = (rows.where(F.size("known") > 0)
              .select(F.explode(_words_in_context(F.col("text"), lambda before, word, start, end: F.exists(
                  "known", lambda k: (start <= k["start"]) & (k["start"] < end)))).alias("c"))
              .select(F.explode("c.patterns").alias("pattern"), "c.value"))
-    patterns, ordinary = learn_contexts(docs, seeds)
+    patterns, ordinary = learn_contexts(rows, seeds)
     discovered = F.array().cast(f"array<{SPAN}>")
     if patterns:
         marked = [p.removesuffix(MARKED) for p in patterns if p.endswith(MARKED)]
@@ -164,8 +165,7 @@ def find_personal_data(docs: DataFrame, keep: str = "*") -> DataFrame:
         discovered = apart_from(F.transform(hits, lambda s: F.struct(
             s["start"].alias("start"), F.lit(4).alias("rank"), s["end"].alias("end"),
             F.lit("context").alias("kind"), F.lit("").alias("found"))), F.col("known"))
-    return stored(docs.select(F.struct(keep).alias("row"), text.alias("text"), forms.alias("known"))
-                  .select("row", "known", discovered.alias("discovered")))
+    return stored(rows.select("row", "known", discovered.alias("discovered")))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
