@@ -90,12 +90,16 @@ CRITICAL_TYPES = ["deep discharge warning", "low soc"]
 BENIGN_TYPES = ["harsh acceleration", "harsh braking", "overspeed"]
 
 
-def labelled_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    alerts = inputs.alerts_table(spark, base_dir)
+def with_criticality(alerts: DataFrame) -> DataFrame:
+    """Add ``label``: 1 for critical alert types, 0 for benign ones, else null."""
     kind = F.lower(F.trim(F.col("alert_type")))
-    label = F.when(kind.isin(CRITICAL_TYPES), 1).when(kind.isin(BENIGN_TYPES), 0)
+    return alerts.withColumn("label", F.when(kind.isin(CRITICAL_TYPES), 1).when(kind.isin(BENIGN_TYPES), 0))
+
+
+def labelled_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    alerts = with_criticality(inputs.alerts_table(spark, base_dir))
     rule = F.coalesce((F.col("soc") < 15) | (F.col("battery_voltage") < 48), F.lit(False))
-    return alerts.withColumn("label", label).filter(F.col("label").isNotNull()).withColumn(
+    return alerts.filter(F.col("label").isNotNull()).withColumn(
         "rule_critical", F.when(rule, 1).otherwise(0))
 
 
