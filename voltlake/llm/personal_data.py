@@ -79,13 +79,21 @@ def _words_in_context(text: Column, wanted: Callable[..., Column]) -> Column:
 
 
 def _word_pairs(docs: DataFrame) -> DataFrame:
-    """Each ``pattern`` and the ``value`` of every word that has one before it."""
+    """Every ``word`` that has one ``before`` it, in lower case."""
     words = docs.select(F.split("text", r"\s+").alias("w")).where("size(w) > 1")
     pairs = words.select(F.explode(F.arrays_zip(
         F.slice("w", 1, F.size("w") - 1).alias("a"), F.slice("w", 2, F.size("w") - 1).alias("b"))).alias("p"))
-    bare = F.rtrim(F.col("p.b"), F.lit(CLOSING))
-    return pairs.where((F.col("p.a") != "") & (bare != "")).select(
-        F.explode(_patterns(F.lower("p.a"), bare)).alias("pattern"), F.xxhash64(bare).alias("value"))
+    return (pairs.select(F.lower("p.a").alias("before"), F.rtrim(F.col("p.b"), F.lit(CLOSING)).alias("word"))
+            .where("before <> '' and word <> ''"))
+
+
+def _after(pairs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern`` and ``value`` of every word that follows one of the patterns."""
+    marked = F.col("pattern").endswith(MARKED)
+    wanted = patterns.select("pattern", marked.alias("marked"),
+                             F.regexp_replace("pattern", f"{MARKED}$", "").alias("before"))
+    return (pairs.join(wanted, "before").where(~F.col("marked") | F.col("word").rlike("[0-9@]"))
+            .select("pattern", F.xxhash64("word").alias("value")))
 
 
 def _least_share(hits: Column, n: Column) -> Column:
@@ -94,21 +102,39 @@ def _least_share(hits: Column, n: Column) -> Column:
     return (p + z2 / (2 * n) - Z * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n))) / (1 + z2 / n)
 
 
-def _rated(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The different ``pattern`` and ``value`` of all patterns that introduce
-    personal data nearly always, and whether the value is a ``seed``."""
-    hits = stored(seeds.groupBy("pattern").agg(F.count(F.lit(1)).alias("hits"))
-                  .where(_least_share(F.col("hits"), F.col("hits")) >= LEAST_BOUND))
-    # Common words have far too many different followers; a sketch tells without listing them.
-    few = stored(pairs.join(hits, "pattern").groupBy("pattern", "hits")
-                 .agg(F.approx_count_distinct("value").alias("n"))
-                 .where(F.col("hits") >= LEAST_SCORE / 2 * F.col("n")).select("pattern"))
-    links = stored(pairs.join(few, "pattern").distinct()
-                   .join(seeds.withColumn("seed", F.lit(True)), ["pattern", "value"], "left"))
-    good = (links.groupBy("pattern").agg(F.count("seed").alias("hits"), F.count(F.lit(1)).alias("n"))
-            .where((F.col("hits") >= LEAST_SCORE * F.col("n"))
-                   & (_least_share(F.col("hits"), F.col("n")) >= LEAST_BOUND)))
-    return stored(links.join(good.select("pattern"), "pattern"))
+def _looked_up(table: DataFrame | None, wanted: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``table`` with what ``find`` gives for the ``wanted`` patterns that it lacks."""
+    if table is None:
+        return stored(find(wanted))
+    new = stored(wanted.join(table.select("pattern").distinct(), "pattern", "left_anti"))
+    return table if new.isEmpty() else stored(table.unionByName(find(new)))
+
+
+class _Followers:
+    """The different words after patterns. All texts are searched for a pattern
+    once, however many rounds rate it."""
+
+    def __init__(self, pairs: DataFrame):
+        self.pairs = pairs
+        self.spread = self.words = None
+
+    def rated(self, seeds: DataFrame) -> DataFrame:
+        """The different ``pattern`` and ``value`` of all patterns that introduce
+        personal data nearly always, and whether the value is a ``seed``."""
+        hits = stored(seeds.groupBy("pattern").agg(F.count(F.lit(1)).alias("hits"))
+                      .where(_least_share(F.col("hits"), F.col("hits")) >= LEAST_BOUND))
+        # Common words have far too many different followers; a sketch tells without listing them.
+        self.spread = _looked_up(self.spread, hits.select("pattern"), lambda new: _after(self.pairs, new)
+                                 .groupBy("pattern").agg(F.approx_count_distinct("value").alias("n")))
+        few = stored(hits.join(self.spread, "pattern").where(F.col("hits") >= LEAST_SCORE / 2 * F.col("n"))
+                     .select("pattern"))
+        self.words = _looked_up(self.words, few, lambda new: _after(self.pairs, new).distinct())
+        links = stored(self.words.join(few, "pattern")
+                       .join(seeds.withColumn("seed", F.lit(True)), ["pattern", "value"], "left"))
+        good = (links.groupBy("pattern").agg(F.count("seed").alias("hits"), F.count(F.lit(1)).alias("n"))
+                .where((F.col("hits") >= LEAST_SCORE * F.col("n"))
+                       & (_least_share(F.col("hits"), F.col("n")) >= LEAST_BOUND)))
+        return stored(links.join(good.select("pattern"), "pattern"))
 
 
 def learn_contexts(docs: DataFrame, known: DataFrame) -> tuple[list[str], list[int]]:
@@ -120,18 +146,21 @@ def learn_contexts(docs: DataFrame, known: DataFrame) -> tuple[list[str], list[i
     is repeated until it finds no new pattern.
     """
     known = stored(known.distinct())
-    pairs, seeds, patterns, ordinary = _word_pairs(docs), known, [], []
+    pairs, seeds, patterns, ordinary, seen = _word_pairs(docs), known, [], [], set()
+    followers = _Followers(pairs)
     while True:
-        rated = _rated(pairs, seeds)
+        rated = followers.rated(seeds)
         good = stored(rated.select("pattern").distinct())
         names = [r["pattern"] for r in good.collect()]
-        if len(names) <= len(patterns):
+        if seen.issuperset(names):
             return patterns, ordinary
-        patterns = names
+        patterns, seen = names, seen.union(names)
         others = stored(rated.join(known, ["pattern", "value"], "left_anti").select("value").distinct())
         if others.isEmpty():
             return patterns, ordinary
-        places = stored(pairs.join(others, "value").groupBy("pattern", "value").count()
+        places = stored(pairs.withColumn("value", F.xxhash64("word")).join(others, "value")
+                        .select(F.explode(_patterns(F.col("before"), F.col("word"))).alias("pattern"), "value")
+                        .groupBy("pattern", "value").count()
                         .join(good.withColumn("good", F.lit(True)), "pattern", "left"))
         shares = stored(places.groupBy("value").agg(
             (F.sum(F.when(F.col("good"), F.col("count")).otherwise(0)) / F.sum("count")).alias("share")))
