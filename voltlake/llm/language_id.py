@@ -3,7 +3,6 @@ character n-grams."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ FEATURES = 2**15
 ORDERS = (1, 2, 3)
 TRAINING_ROWS = 4000  # at most so many labelled documents are learnt from
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -167,7 +165,7 @@ def _predict(model: LanguageModel | None):
             languages, scores = [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
-                if model is None or not _LETTER.search(text):
+                if model is None or not any(map(str.isalpha, text)):
                     languages.append(UNKNOWN)
                     scores.append(0.0)
                     continue
