@@ -82,8 +82,9 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     Only the filters' bytes reach the driver. Their size follows the number of
     keys they hold and has a fixed limit."""
     form = "high long, low long"
-    inside = stored(listed.select("high", "low").distinct())
-    outside = stored(universe.select("high", "low").distinct().join(inside, ["high", "low"], "left_anti"))
+    keys = ["high", "low"]
+    inside = stored(listed.select(*keys).distinct())
+    outside = universe.select(*keys).distinct()
     cascade, level, count = Cascade([]), 0, inside.count()
     while count:
         # The first filter may err for a hundredth of the corpus, the others for a quarter.
@@ -94,7 +95,10 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         filled = np.zeros(bits // 8, np.uint8)
         filled[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
         cascade.levels.append(filled)
-        mistaken = stored(outside.mapInArrow(_kept(cascade, level), form))
+        mistaken = outside.mapInArrow(_kept(cascade, level), form)
+        if level == 0:  # only what passes the first filter is compared with the list
+            mistaken = mistaken.join(inside, keys, "left_anti")
+        mistaken = stored(mistaken)
         inside, outside, level, count = mistaken, inside, level + 1, mistaken.count()
     return cascade
 
@@ -112,7 +116,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def _hashed(key: Column) -> list[Column]:
-    return [F.xxhash64(key).alias("high"), F.xxhash64(key, F.lit("low")).alias("low")]
+    return [F.xxhash64(key).alias("high"), F.xxhash64(F.lit("low"), key).alias("low")]
 
 
 def _mark(cascades: dict[str, Cascade]):
