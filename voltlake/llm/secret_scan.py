@@ -2,17 +2,20 @@
 
 Machine-made keys are random in the alphabet of their encoding. Each long
 string of letters and digits is tested for a uniform alphabet (chi-squared),
-for runs and for serial correlation. Strings that fail are ordinary names; at
+for runs, also of digits and of letters of either case, and for serial correlation. Strings that fail are ordinary names; at
 which level they fail is set for each length by controlling the rate of false
 rejections over the whole corpus. What is not rejected counts as a secret.
 """
 
 from __future__ import annotations
 
+import string
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm.spans import apart_from, find_spans, listed, masked, whole_text
+from voltlake.llm.spans import apart_from, find_spans, listed, masked, outermost, whole_text
 from voltlake.llm.storage import stored
 
 ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -35,6 +38,9 @@ ENCODINGS = {
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_":
         r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9_-]+$",
 }
+#: Every digit, upper-case and lower-case letter stands for its kind.
+KINDS = str.maketrans(string.digits + string.ascii_uppercase + string.ascii_lowercase,
+                      "0" * 10 + "A" * 26 + "a" * 26)
 FALSE_REJECTIONS = 0.05
 LENGTH_STEP, LONGEST_STEP = 16, 8
 
@@ -44,8 +50,15 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.070566 * z * z * z, F.lit(700.0))))
 
 
+def kind_changes(symbols: str) -> tuple[float, float]:
+    """How often two neighbours in a random string are of different kinds, and how
+    often a symbol differs in kind from both of its neighbours."""
+    shares = [n / len(symbols) for n in Counter(symbols.translate(KINDS)).values()]
+    return 1 - sum(p * p for p in shares), sum(p * (1 - p) ** 2 for p in shares)
+
+
 def randomness(found: Column) -> Column:
-    """The smallest p-value of the three tests times three, at most 1; null for
+    """The smallest p-value of the four tests times four, at most 1; null for
     a string in none of the encodings."""
     bare = F.regexp_replace(found, "=+$", "")
     chosen = F.coalesce(*[F.when(bare.rlike(form), F.lit(symbols))
@@ -53,6 +66,10 @@ def randomness(found: Column) -> Column:
     size = F.length(chosen).cast("double")
     codes = F.transform(F.split(bare, ""),
                         lambda c: F.position(c, chosen).cast("double"))
+    kinds = F.translate(bare, "".join(map(chr, KINDS)), "".join(map(chr, KINDS.values())))
+    stretches = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")).cast("double")
+    once, twice = (F.coalesce(*[F.when(chosen == symbols, F.lit(kind_changes(symbols)[k])) for symbols in ENCODINGS])
+                   for k in (0, 1))
 
     def tests(x: Column) -> Column:
         codes, k = x["codes"], x["size"]
@@ -75,9 +92,15 @@ def randomness(found: Column) -> Column:
         together = F.aggregate(pairs, F.lit(0.0), lambda total, p: total
                                + (p["a"] - mean) * (p["b"] - mean))
         serial = 2 * _tail(F.abs(together / variance) / F.sqrt(n - 1))
-        return F.least(F.lit(1.0), 3 * F.least(uniform, in_runs, serial))
-
-    given = F.array(F.struct(codes.alias("codes"), size.alias("size")))
+        # Names made of words and numbers change less often between letters of
+        # either case and digits than random strings do.
+        once, twice = x["once"], x["twice"]
+        vary = (n - 1) * once * (1 - once) + 2 * (n - 2) * (twice - once * once)
+        in_kinds = _tail((1 + (n - 1) * once - x["stretches"] - 0.5) / F.sqrt(vary))
+        return F.least(F.lit(1.0), 4 * F.least(uniform, in_runs, serial, in_kinds))
+
+    given = F.array(F.struct(codes.alias("codes"), size.alias("size"), stretches.alias("stretches"),
+                             once.alias("once"), twice.alias("twice")))
     return F.when(chosen.isNotNull(), F.transform(given, tests)[0])
 
 
@@ -104,13 +127,6 @@ def rejection_levels(tested: DataFrame, rate: float = FALSE_REJECTIONS) -> dict[
     return levels
 
 
-def _outermost(spans: Column) -> Column:
-    """The spans that lie in no other, each once."""
-    spans = F.array_distinct(spans)
-    return F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o["start"] <= s["start"]) & (
-        s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])))
-
-
 def find_secrets(docs: DataFrame, keep: str = "*") -> DataFrame:
     """``row`` (the ``keep`` columns of ``docs`` as a struct), ``known`` and
     ``random`` (arrays of spans) for every row.
@@ -138,7 +154,7 @@ def find_secrets(docs: DataFrame, keep: str = "*") -> DataFrame:
     random = F.transform(
         F.filter("tested", lambda s: s["p"] > F.get(levels_by_size, _length_class(s["start"], s["end"]))),
         lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind", "found")]))
-    return scanned.select("row", "known", _outermost(apart_from(random, F.col("known"))).alias("random"))
+    return scanned.select("row", "known", outermost(apart_from(random, F.col("known"))).alias("random"))
 
 
 def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:

@@ -7,6 +7,8 @@ kinds that start together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,10 +63,37 @@ def listed(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _meeting_none(spans: Column, others: Column, meets: Callable[[Column, Column], Column]) -> Column:
+    """The spans that meet none of the others. Spans can only meet if they overlap,
+    so blocks of others that lie elsewhere are passed over."""
+    def block(part: Column) -> Column:
+        return F.struct(part[0]["start"].alias("start"), F.array_max(F.transform(part, lambda o: o["end"])).alias("end"),
+                        part.alias("spans"))
+
+    def choose(both: Column) -> Column:
+        return F.filter(both["spans"], lambda s: ~F.exists(both["blocks"], lambda b: (
+            b["start"] < s["end"]) & (s["start"] < b["end"]) & F.exists(b["spans"], lambda o: meets(s, o))))
+
+    def cut(ordered: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(ordered), F.lit(BLOCK)),
+                           lambda at: block(F.slice(ordered, at, BLOCK)))
+
+    # One-element arrays, so that blocks and spans are computed once.
+    blocks = F.transform(F.array(F.array_sort(others)), cut)[0]
+    chosen = F.transform(F.array(F.struct(spans.alias("spans"), blocks.alias("blocks"))), choose)[0]
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), chosen).otherwise(spans)
+
+
 def apart_from(spans: Column, others: Column) -> Column:
     """The spans that overlap none of the others."""
-    return F.filter(spans, lambda s: ~F.exists(
-        others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    return _meeting_none(spans, others, lambda s, o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
+
+
+def outermost(spans: Column) -> Column:
+    """The spans that lie in no other, each once."""
+    spans = F.array_distinct(spans)
+    return _meeting_none(spans, spans, lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (
+        o["end"] - o["start"] > s["end"] - s["start"]))
 
 
 def masked(text: Column, spans: Column, mask: str) -> Column:
