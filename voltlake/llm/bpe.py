@@ -1,10 +1,11 @@
 """BPE token ids of whole texts, and their decoding.
 
-The ``tokenizers`` library encodes every distinct word once per worker and
-batch of texts; texts are then put together from the ids of their words. This
-gives the library's own ids, because its pre-tokenizers never join what stands
-on two sides of such white space. Text without white space can be very long;
-it is encoded as a tree of halves (``encode_long``).
+For tokenizers that drop white space, the ``tokenizers`` library encodes every
+distinct word once per worker and batch of texts; texts are then put together
+from the ids of their words. This gives the library's own ids, because its
+pre-tokenizers never join what stands on two sides of such white space. Text
+without white space can be very long; it is encoded as a tree of halves
+(``encode_long``). Byte-level tokenizers encode each text as a whole.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from voltlake.llm.byte_tokens import encoding_of
 from voltlake.llm.storage import small_batches
 
 CACHED_WORDS = 1_000_000
-CACHED_SPACED_WORDS = 300_000  # these are encoded fast, so memory counts for more
 LONG = 4096  # characters of unsplit text that are encoded in one piece
 SEPARATOR = b"\x00"
 
@@ -184,60 +184,25 @@ class WordCoder:
 
 
 class SpacedCoder:
-    """Ids for a byte-level tokenizer, where a space belongs to the next word."""
+    """Ids for a byte-level tokenizer, where a space belongs to the next word.
+
+    Each text is encoded as a whole. Corpora hold so many words that occur once
+    that looking words up takes longer than encoding them again."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.encoding, _ = encoding_of(json.loads(tokenizer.to_str())["model"])
         self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        size = tokenizer.get_vocab_size(with_added_tokens=True)
-        self.starts = np.array([(tokenizer.id_to_token(k) or "").startswith("Ġ")
-                                for k in range(size)])
-        self.ids: dict[str, bytes] = {}
-        self.stops = {stop: self._encode(stop).tobytes() for stop in ".,"}
-        # White space before a space would share a token with it.
-        self.unsafe = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
-        self.unsafe_ascii = [pair for pair in self.unsafe if pair.isascii()]
 
     def _encode(self, text: str) -> np.ndarray:
         if any(special in text for special in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self.encoding.encode_ordinary(text), "<u4")
 
-    def learn(self, texts: list[list[str]]) -> None:
-        """Encode the words of some texts, each after a space, that are not known yet."""
-        words = {word for text in texts for word in text if word not in self.ids}
-        if len(self.ids) + len(words) > CACHED_SPACED_WORDS:
-            self.ids.clear()
-            words = {word for text in texts for word in text}
-        if "" in words:
-            self.ids[""] = self._encode(" ").tobytes()
-            words.remove("")
-        # A stop or comma after a letter is a token of its own.
-        ended = [word for word in words if word[-1] in self.stops and word[-2:-1].isalpha()]
-        words.difference_update(ended)
-        words.update(word[:-1] for word in ended if word[:-1] not in self.ids)
-        some = list(words)
-        for at in range(0, len(some), 1000):
-            part = some[at:at + 1000]
-            ids = self._encode(" " + " ".join(part))
-            starts = (4 * np.flatnonzero(self.starts[ids])).tolist()
-            whole = ids.tobytes()
-            for word, a, b in zip(part, starts, [*starts[1:], len(whole)], strict=True):
-                self.ids[word] = whole[a:b]
-        for word in ended:
-            self.ids[word] = self.ids[word[:-1]] + self.stops[word[-1]]
-
     def code(self, texts: list[str | None]) -> Iterator[bytes]:
         """For each text: its ids as unsigned 32-bit integers."""
-        whole = [text or "" for text in texts]
-        split = []
-        for text in whole:
-            unsafe = self.unsafe_ascii if text.isascii() else self.unsafe
-            split.append([text] if any(pair in text for pair in unsafe) else text.split(" "))
-        found = looked_up(self.ids, [words[1:] for words in split], self.learn)
-        for words, ids in zip(split, found, strict=True):
-            yield self._encode(words[0]).tobytes() + b"".join(ids)
+        for text in texts:
+            yield self._encode(text or "").tobytes()
 
 
 @lru_cache(maxsize=2)
