@@ -3,9 +3,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from voltlake.modeling import isolation, neighbors
+from voltlake.modeling import isolation, neighbors, prep, regressors
 from voltlake.operators.series import (ewm_adjusted, ewm_recursive, ewm_horizon,
                                        polynomial_hat_matrix)
+from voltlake.plans import models, training
 from voltlake.plans.models import nnls
 
 
@@ -76,3 +77,17 @@ def test_exponential_means_match_pandas(spark):
     assert abs(got.r - s.ewm(alpha=a, adjust=False).mean().iloc[-1]) < 1e-12
     assert abs(got.j - s.ewm(alpha=1.0 / 3.0, adjust=True).mean().iloc[-1]) < 1e-12
     assert ewm_horizon(a) > 150
+
+
+def test_champion_is_tested_on_the_rows_stored_for_training(spark, monkeypatch):
+    table = spark.createDataFrame([(f"v{k % 10}", k, float(k), k / 2) for k in range(100)],
+                                  "vehicle_no string, timestamp long, x double, soc double")
+    monkeypatch.setattr(training, "task_spec", lambda *_: dict(
+        table=table, key="vehicle_no", features=["x"], target="soc",
+        keys=["vehicle_no", "timestamp"], lo=0.0, hi=100.0))
+    fit, split, splits = regressors.fit_task, prep.vehicle_split, []
+    monkeypatch.setattr(regressors, "fit_task", lambda *given: fit(*given[:3], ["ridge"]))
+    monkeypatch.setattr(prep, "vehicle_split", lambda *given: splits.append(1) or split(*given))
+    _, best, test, _ = models.soc_champion(spark, "")
+    assert best == "ridge" and len(splits) == 1
+    assert {r["vehicle_no"] for r in test.collect()} == {"v4", "v9"}
