@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from voltlake.modeling import isolation, neighbors, prep, regressors
 from voltlake.operators.series import (ewm_adjusted, ewm_recursive, ewm_horizon,
                                        polynomial_hat_matrix)
-from voltlake.plans import models, training
+from voltlake.plans import knee_models, models, training
 from voltlake.plans.models import nnls
 
 
@@ -91,3 +93,24 @@ def test_champion_is_tested_on_the_rows_stored_for_training(spark, monkeypatch):
     _, best, test, _ = models.soc_champion(spark, "")
     assert best == "ridge" and len(splits) == 1
     assert {r["vehicle_no"] for r in test.collect()} == {"v4", "v9"}
+
+
+def test_ablation_fits_run_side_by_side(spark, monkeypatch):
+    names = knee_models.all_features()
+    rows = spark.range(60).select(
+        F.concat(F.lit("v"), F.col("id") % 10).alias("chassis_no"),
+        F.when(F.col("id") % 5 == 4, "test").otherwise("train").alias("split"),
+        F.col("id").cast("double").alias("rul_to_knee"),
+        *[F.rand(k).alias(name) for k, name in enumerate(names)])
+    monkeypatch.setattr(knee_models, "knee_training_rows", lambda *_: rows)
+    fit, all_there = knee_models._fit_raw, threading.Barrier(1 + len(knee_models.FEATURE_GROUPS))
+
+    def fit_together(_, train):
+        all_there.wait(timeout=60)
+        return fit("ridge", train)
+
+    monkeypatch.setattr(knee_models, "_fit_raw", fit_together)
+    found = knee_models.ablate_features(spark, "").collect()
+    assert [r["group_name"] for r in found] == list(knee_models.FEATURE_GROUPS)
+    assert len({r["rmse_with"] for r in found}) == 1
+    assert all(r["delta_rmse"] == r["rmse_without"] - r["rmse_with"] for r in found)
