@@ -28,6 +28,7 @@ COARSE = BANDS * ROWS  # minima of every document
 FINE = 1024  # minima of those whose buckets one comparison per member leaves unsettled
 LANES = 32  # two-bit minima in a 64-bit integer
 PAIRS_PER_DOCUMENT = 300  # so many left to compare are compared at once
+FREQUENT = 100  # shingles of so many unsettled documents are counted, not compared
 
 _random = np.random.default_rng(20240229)
 _MULTIPLY = _random.integers(1, 2**63, FINE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,12 +107,14 @@ def _sign(width: int):
 def _refine(width: int):
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lows = [minima(shingle_set(text.as_py(), width), FINE, 512) for text in batch.column("text")]
+            sets = [shingle_set(text.as_py(), width) for text in batch.column("text")]
+            lows = [minima(found, FINE, 512) for found in sets]
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([pack_bits(low) for low in lows], longs),
-                 pa.array([band_keys(low[:COARSE]) for low in lows], longs)],
-                ["doc_id", "fine", "bands"])
+                [batch.column("doc_id"), batch.column("root"), pa.array([pack_bits(low) for low in lows], longs),
+                 pa.array([band_keys(low[:COARSE]) for low in lows], longs),
+                 pa.array([found.view(np.int64) for found in sets], longs)],
+                ["doc_id", "root", "fine", "bands", "shingles"])
     return refine
 
 
@@ -157,8 +160,8 @@ def _confirm(width: int, threshold: float):
 
 def _likely(threshold: float, fine: bool):
     """Whether the rows ``l`` and ``r`` can reach the threshold, judged by the
-    sizes of their sets, by the few minima that every document has, and then
-    by the many, if there are any."""
+    sizes of their sets, by the few minima that every document has, and then, if
+    there are any, by the many and by the most shingles that both can hold."""
     small = F.least("l.n_shingles", "r.n_shingles")
     large = F.greatest("l.n_shingles", "r.n_shingles")
     unequal = sum((_unequal(F.col("l.bits")[k], F.col("r.bits")[k])
@@ -168,6 +171,9 @@ def _likely(threshold: float, fine: bool):
     if fine:
         unequal = F.aggregate(F.zip_with("l.fine", "r.fine", _unequal), F.lit(0), lambda n, x: n + x)
         likely &= _similarity(unequal, FINE) >= least_estimate(threshold, FINE)
+        percent = round(100 * threshold)
+        common = F.least("l.frequent", "r.frequent") + F.size(F.array_intersect("l.rare", "r.rare"))
+        likely &= common * (100 + percent) >= (F.col("l.n_shingles") + F.col("r.n_shingles")) * percent
     return likely
 
 
@@ -188,7 +194,10 @@ def _pair():
 def _star_pairs(buckets: DataFrame, turn: int, threshold: float, fine: bool) -> DataFrame:
     """Every member of a bucket with the bucket's centre, another one each turn."""
     members = buckets.select("band", F.struct(*[c for c in buckets.columns if c != "band"]).alias("member"))
-    order = F.col("member.doc_id") if turn == 0 else F.xxhash64("member.doc_id", F.lit(turn))
+    if turn == 1:  # the member that has most in common with others links most of them
+        order = F.struct(-F.col("member.frequent"), F.col("member.doc_id"))
+    else:
+        order = F.col("member.doc_id") if turn == 0 else F.xxhash64("member.doc_id", F.lit(turn))
     centres = cut_lineage(members.groupBy("band").agg(F.min_by("member", order).alias("member"))
                           .select("band", "member.*"))
     return (buckets.alias("l").join(centres.alias("r"), (F.col("l.band") == F.col("r.band"))
@@ -206,6 +215,20 @@ def _all_pairs(buckets: DataFrame, threshold: float, fine: bool) -> DataFrame:
             .select(*_pair()))
 
 
+def _shared_shingles(refined: DataFrame) -> DataFrame:
+    """Of the shingles that a document shares with other groups: the number of
+    ``frequent`` ones, and the ``rare`` ones themselves. Two documents of different
+    groups have no others in common."""
+    shingles = refined.select("doc_id", "root", F.explode("shingles").alias("shingle"))
+    across = (shingles.groupBy("shingle")
+              .agg(F.min("root").alias("first"), F.max("root").alias("last"),
+                   (F.count(F.lit(1)) >= FREQUENT).alias("often"))
+              .where("first < last").select("shingle", "often"))
+    return shingles.join(across, "shingle").groupBy("doc_id").agg(
+        F.count_if("often").alias("frequent"),
+        F.collect_list(F.when(~F.col("often"), F.col("shingle"))).alias("rare"))
+
+
 def _unsettled(buckets: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
     """The buckets whose members still lie in different groups, and how many
     pairs of members that leaves."""
@@ -257,16 +280,26 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     buckets = stored(buckets.join(shared, "band").withColumn("root", F.col("doc_id")))
     links = _confirmed(_star_pairs(buckets, 0, threshold, fine=False), texts, width, threshold)
     groups = connected_components(links, name="doc_id")
-    few, turn, found = PAIRS_PER_DOCUMENT * firsts.count(), 1, True
+    documents = firsts.count()
+    few, turn, found = PAIRS_PER_DOCUMENT * documents, 1, True
     while True:
         buckets, pairs = _unsettled(buckets, groups)
         if not pairs:
             break
         if turn == 1:
-            left = texts.join(buckets.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
-            fine = stored(left.mapInArrow(_refine(width), f"doc_id {id_type}, fine array<long>, bands array<long>"))
-            buckets = buckets.join(fine, "doc_id")
-        last = pairs <= few or not found
+            left = (texts.join(buckets.select("doc_id", "root").distinct(), "doc_id")
+                    .select("doc_id", "root", "text"))
+            refined = stored(left.mapInArrow(
+                _refine(width), f"doc_id {id_type}, root {id_type}, fine array<long>, "
+                                "bands array<long>, shingles array<long>"))
+            able = (buckets.join(_shared_shingles(refined), "doc_id")
+                    .where((F.col("frequent") + F.size("rare")) * 100
+                           >= F.col("n_shingles") * round(100 * threshold)))
+            buckets, pairs = _unsettled(able, groups)
+            if not pairs:
+                break
+            buckets = buckets.join(refined.select("doc_id", "fine", "bands"), "doc_id")
+        last = pairs <= (few if turn > 1 else documents) or not found
         rest = (_all_pairs(buckets, threshold, fine=True) if last
                 else _star_pairs(buckets, turn, threshold, fine=True))
         more = _confirmed(rest, texts, width, threshold)
