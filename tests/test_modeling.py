@@ -114,3 +114,12 @@ def test_ablation_fits_run_side_by_side(spark, monkeypatch):
     assert [r["group_name"] for r in found] == list(knee_models.FEATURE_GROUPS)
     assert len({r["rmse_with"] for r in found}) == 1
     assert all(r["delta_rmse"] == r["rmse_without"] - r["rmse_with"] for r in found)
+
+
+def test_a_block_gives_only_neighbours_within_the_bound():
+    training = pd.DataFrame({"t": range(50), "x": [np.array([float(k), 0.0]) for k in range(50)],
+                             "value": np.arange(50.0)})
+    asked = pd.DataFrame({"q": [1, 2], "x": [np.array([10.2, 0.0])] * 2, "u": [1.0, np.inf]})
+    found = neighbors.nearest_in_block(asked, training, 5)
+    assert found.loc[found["q"] == 1, "t"].tolist() == [10, 11]
+    assert found.loc[found["q"] == 2, "t"].tolist() == [10, 11, 9, 12, 8]
