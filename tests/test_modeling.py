@@ -123,3 +123,15 @@ def test_a_block_gives_only_neighbours_within_the_bound():
     found = neighbors.nearest_in_block(asked, training, 5)
     assert found.loc[found["q"] == 1, "t"].tolist() == [10, 11]
     assert found.loc[found["q"] == 2, "t"].tolist() == [10, 11, 9, 12, 8]
+
+
+def test_kernel_regressor_stores_no_expanded_features(spark, monkeypatch):
+    table = spark.range(400).selectExpr(
+        "concat('v', id % 10) chassis_no", "timestamp_seconds(id) timestamp",
+        "70.0 + id % 17 soh", "double(id % 17) a", "double(id % 5) b")
+    monkeypatch.setattr(training, "task_spec", lambda *_: {"table": table, "features": ["a", "b"]})
+    stored, cut = [], models.cut_lineage
+    monkeypatch.setattr(models, "cut_lineage", lambda df: stored.append(df.columns) or cut(df))
+    found = models.fit_kernel_regressor(spark, "", components=8)
+    assert found.count() == 2 * 80
+    assert stored and not any("rbf" in columns for columns in stored)
