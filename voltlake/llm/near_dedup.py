@@ -161,7 +161,7 @@ def _confirm(width: int, threshold: float):
 def _likely(threshold: float, fine: bool):
     """Whether the rows ``l`` and ``r`` can reach the threshold, judged by the
     sizes of their sets, by the few minima that every document has, and then, if
-    there are any, by the many and by the most shingles that both can hold."""
+    there are any, by the many and by how many shingles each shares with others."""
     small = F.least("l.n_shingles", "r.n_shingles")
     large = F.greatest("l.n_shingles", "r.n_shingles")
     unequal = sum((_unequal(F.col("l.bits")[k], F.col("r.bits")[k])
@@ -171,12 +171,28 @@ def _likely(threshold: float, fine: bool):
     if fine:
         unequal = F.aggregate(F.zip_with("l.fine", "r.fine", _unequal), F.lit(0), lambda n, x: n + x)
         likely &= _similarity(unequal, FINE) >= least_estimate(threshold, FINE)
-        percent = round(100 * threshold)
-        common = F.least("l.frequent", "r.frequent") + F.size(F.array_intersect("l.rare", "r.rare"))
-        likely &= common * (100 + percent) >= (F.col("l.n_shingles") + F.col("r.n_shingles")) * percent
+        common = F.least("l.frequent", "r.frequent") + F.least("l.n_rare", "r.n_rare")
+        likely &= _enough(common, F.col("l.n_shingles") + F.col("r.n_shingles"), threshold)
     return likely
 
 
+def _enough(common, total, threshold: float):
+    """Whether sets of ``total`` shingles together reach the threshold with
+    ``common`` ones in both."""
+    percent = round(100 * threshold)
+    return common * (100 + percent) >= total * percent
+
+
+def _sharing(pairs: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``a``, ``b``, ``total``) that can have enough shingles in common.
+    Only here do the shingles themselves travel: once a pair, not once a bucket."""
+    pairs = stored(pairs.groupBy("a", "b").agg(F.min("total").alias("total")))
+    common = F.least("l.frequent", "r.frequent") + F.size(F.array_intersect("l.rare", "r.rare"))
+    return (pairs.join(shared.alias("l"), F.col("a") == F.col("l.doc_id"))
+            .join(shared.alias("r"), F.col("b") == F.col("r.doc_id"))
+            .where(_enough(common, F.col("total"), threshold)).select("a", "b"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets reach the threshold."""
     pairs = stored(pairs.distinct())
@@ -188,11 +204,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: float)
 
 
 def _pair():
-    return [F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")]
+    return [F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"),
+            (F.col("l.n_shingles") + F.col("r.n_shingles")).alias("total")]
 
 
-def _star_pairs(buckets: DataFrame, turn: int, threshold: float, fine: bool) -> DataFrame:
-    """Every member of a bucket with the bucket's centre, another one each turn."""
+def _star_pairs(buckets: DataFrame, turn: int, threshold: float, fine: DataFrame | None = None) -> DataFrame:
+    """Every member of a bucket with the bucket's centre, another one each turn.
+    ``fine`` holds the many minima of the members, if they have any."""
     members = buckets.select("band", F.struct(*[c for c in buckets.columns if c != "band"]).alias("member"))
     if turn == 1:  # the member that has most in common with others links most of them
         order = F.struct(-F.col("member.frequent"), F.col("member.doc_id"))
@@ -200,18 +218,21 @@ def _star_pairs(buckets: DataFrame, turn: int, threshold: float, fine: bool) ->
         order = F.col("member.doc_id") if turn == 0 else F.xxhash64("member.doc_id", F.lit(turn))
     centres = cut_lineage(members.groupBy("band").agg(F.min_by("member", order).alias("member"))
                           .select("band", "member.*"))
+    if fine is not None:
+        buckets, centres = buckets.join(fine, "doc_id"), centres.join(fine, "doc_id")
     return (buckets.alias("l").join(centres.alias("r"), (F.col("l.band") == F.col("r.band"))
-                                    & (F.col("l.root") != F.col("r.root")) & _likely(threshold, fine))
+                                    & (F.col("l.root") != F.col("r.root")) & _likely(threshold, fine is not None))
             .select(*_pair()))
 
 
-def _all_pairs(buckets: DataFrame, threshold: float, fine: bool) -> DataFrame:
+def _all_pairs(buckets: DataFrame, threshold: float, fine: DataFrame) -> DataFrame:
     """All likely pairs of a bucket between members of different groups, each
     only from the first of the buckets that its members share."""
+    buckets = buckets.join(fine, "doc_id")
     first = F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.band")
     return (buckets.alias("l").join(buckets.alias("r"), (F.col("l.band") == F.col("r.band"))
                                     & (F.col("l.root") < F.col("r.root"))
-                                    & _likely(threshold, fine) & first)
+                                    & _likely(threshold, True) & first)
             .select(*_pair()))
 
 
@@ -255,7 +276,8 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     text are compared by each of their texts. An empty table gives an empty result;
     other columns are ignored.
 
-    Equal sets are collapsed first, so copies cost nothing further on. In
+    Equal sets are collapsed first, so copies cost nothing further on, and only
+    texts that share a bucket with another are read again. In
     each bucket, members are then compared with one member (a star), not with
     each other, around another centre each turn. When few pairs of members
     are left in different groups, or a turn finds no link, all of those are
@@ -278,7 +300,8 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     buckets = firsts.select("doc_id", "n_shingles", "bits", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     buckets = stored(buckets.join(shared, "band").withColumn("root", F.col("doc_id")))
-    links = _confirmed(_star_pairs(buckets, 0, threshold, fine=False), texts, width, threshold)
+    texts = stored(texts.join(stored(buckets.select("doc_id").distinct()), "doc_id", "left_semi"))
+    links = _confirmed(_star_pairs(buckets, 0, threshold).select("a", "b"), texts, width, threshold)
     groups = connected_components(links, name="doc_id")
     documents = firsts.count()
     few, turn, found = PAIRS_PER_DOCUMENT * documents, 1, True
@@ -292,17 +315,18 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
             refined = stored(left.mapInArrow(
                 _refine(width), f"doc_id {id_type}, root {id_type}, fine array<long>, "
                                 "bands array<long>, shingles array<long>"))
-            able = (buckets.join(_shared_shingles(refined), "doc_id")
-                    .where((F.col("frequent") + F.size("rare")) * 100
+            fine = refined.select("doc_id", "fine", "bands")
+            shared = stored(_shared_shingles(refined))
+            able = (buckets.join(shared.select("doc_id", "frequent", F.size("rare").alias("n_rare")), "doc_id")
+                    .where((F.col("frequent") + F.col("n_rare")) * 100
                            >= F.col("n_shingles") * round(100 * threshold)))
             buckets, pairs = _unsettled(able, groups)
             if not pairs:
                 break
-            buckets = buckets.join(refined.select("doc_id", "fine", "bands"), "doc_id")
         last = pairs <= (few if turn > 1 else documents) or not found
-        rest = (_all_pairs(buckets, threshold, fine=True) if last
-                else _star_pairs(buckets, turn, threshold, fine=True))
-        more = _confirmed(rest, texts, width, threshold)
+        rest = (_all_pairs(buckets, threshold, fine) if last
+                else _star_pairs(buckets, turn, threshold, fine))
+        more = _confirmed(_sharing(rest, shared, threshold), texts, width, threshold)
         found = not more.isEmpty()
         if found:
             links = links.unionByName(more)
@@ -319,8 +343,8 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` without near copies: one document of each group
     stays, with all its columns."""
-    dropped = (find_near_duplicates(docs, width, threshold).where("not kept")
-               .select("doc_id").distinct())
+    dropped = stored(find_near_duplicates(docs, width, threshold).where("not kept")
+                     .select("doc_id").distinct())
     rows = docs.select(F.struct("*").alias("row"))
     return (rows.join(dropped, F.col("row.doc_id") == F.col("doc_id"), "left_anti")
             .select("row.*"))
